@@ -1,0 +1,20 @@
+"""SQL statements of what the jobs return, kept beside the operators as `<job>.sql` files.
+
+Each statement is written for DuckDB over views named after the input tables, in the plain form
+(`NOT IN`, joins that fan out, string aggregation), so it checks the DataFrame plans independently.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+PACKAGES = ("concordia.operators", "concordia.plans")
+
+
+def oracle_queries() -> dict[str, str]:
+    out: dict[str, str] = {}
+    for package in PACKAGES:
+        for entry in resources.files(package).iterdir():
+            if entry.name.endswith(".sql"):
+                out[entry.name[: -len(".sql")]] = entry.read_text()
+    return dict(sorted(out.items()))
