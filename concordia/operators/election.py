@@ -49,7 +49,7 @@ def exclude_keys(df: DataFrame, other: DataFrame, key: str, null_aware: bool = F
     two facts about `other` are scalar subqueries evaluated once, so no row is joined to a gate.
     """
     keys = other.select(F.col(key).alias(key))
-    anti = df.join(keys.filter(F.col(key).isNotNull()).distinct(), key, "left_anti")
+    anti = df.join(keys.filter(F.col(key).isNotNull()).distinct(), key, "left_anti").select(*df.columns)
     if not null_aware:
         return anti
     stats = keys.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(key).isNull()).alias("n_null"))

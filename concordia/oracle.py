@@ -1,20 +1,81 @@
-"""SQL statements of what the jobs return, kept beside the operators as `<job>.sql` files.
+"""SQL statements of what the jobs return, for DuckDB over views named after the input tables.
 
-Each statement is written for DuckDB over views named after the input tables, in the plain form
-(`NOT IN`, joins that fan out, string aggregation), so it checks the DataFrame plans independently.
+The statements are kept beside the operators they check (`*_sql.py`). They are written in the plain
+form of the original job (`NOT IN`, joins that fan out, string aggregation), so they test the
+DataFrame plans independently. Jobs whose result is approximate, random or not fixed have none.
 """
 
 from __future__ import annotations
 
-from importlib import resources
-
-PACKAGES = ("concordia.operators", "concordia.plans")
+from concordia.operators import audit_sql, contacts_sql, election_sql, propagation_sql, relationships_sql
+from concordia.plans import pipeline_sql
 
 
 def oracle_queries() -> dict[str, str]:
-    out: dict[str, str] = {}
-    for package in PACKAGES:
-        for entry in resources.files(package).iterdir():
-            if entry.name.endswith(".sql"):
-                out[entry.name[: -len(".sql")]] = entry.read_text()
-    return dict(sorted(out.items()))
+    e, c, p, r, a = election_sql, contacts_sql, propagation_sql, relationships_sql, audit_sql
+    return {
+        "master_rule1": e.MASTER_RULE1,
+        "foreign_active_only_domains": e.FOREIGN_ACTIVE_ONLY_DOMAINS,
+        "master_rule2": e.MASTER_RULE2,
+        "rule3_candidates": e.RULE3_CANDIDATES,
+        "candidate_scores": e.CANDIDATE_SCORES,
+        "master_rule3": e.MASTER_RULE3,
+        "masters_literal_not_in": e.MASTERS_LITERAL_NOT_IN,
+        "exclude_keys_null_aware": e.EXCLUDE_KEYS_NULL_AWARE,
+        "unmastered_domains": e.UNMASTERED_DOMAINS,
+        "master_rule_summary": e.MASTER_RULE_SUMMARY,
+        "rule3_tie_report": e.RULE3_TIE_REPORT,
+        "masters_table_build": e.MASTERS,
+        "table_create_once": e.MASTER_RULE1,
+        "table_append_by_position": e.with_masters(select="SELECT * FROM r1 UNION ALL SELECT * FROM r2"),
+        "company_scope": c.COMPANY_SCOPE,
+        "hv_contact_counts": c.HV_CONTACT_COUNTS,
+        "hv_contact_counts_stream": c.HV_CONTACT_COUNTS,
+        "mv_contact_counts": c.MV_CONTACT_COUNTS,
+        "mv_contact_counts_stream": c.MV_CONTACT_COUNTS,
+        "contact_lookup_build": c.CONTACT_LOOKUP,
+        "lookup_row_count": c.LOOKUP_ROW_COUNT,
+        "table_drop_staging": c.TABLE_DROP_STAGING,
+        "contact_latest_state": c.CONTACT_LATEST_STATE,
+        "sibling_pairs": p.SIBLING_PAIRS,
+        "employee_count_qa": p.EMPLOYEE_COUNT_QA,
+        "revenue_qa": p.REVENUE_QA,
+        "logo_qa": p.LOGO_QA,
+        "naics_qa": p.NAICS_QA,
+        "employee_count_delivery": p.EMPLOYEE_COUNT_DELIVERY,
+        "stored_qa_redelivery": p.STORED_QA_REDELIVERY,
+        "revenue_delivery": p.REVENUE_DELIVERY,
+        "logo_delivery": p.LOGO_DELIVERY,
+        "table_replace": p.LOGO_DELIVERY,
+        "naics_delivery": p.NAICS_DELIVERY,
+        "naics_delivery_drop_blank": p.NAICS_DELIVERY_DROP_BLANK,
+        "naics_rollup": p.NAICS_ROLLUP,
+        "naics_backfill_merge": p.NAICS_BACKFILL_MERGE,
+        "naics_merge_rerun": p.NAICS_MERGE_RERUN,
+        "add_column_null": p.ADD_COLUMN_NULL,
+        "naics_merge_ambiguity_check": p.NAICS_MERGE_AMBIGUITY_CHECK,
+        "revenue_normalized": p.REVENUE_NORMALIZED,
+        "revenue_equal_after_rounding": p.REVENUE_EQUAL_AFTER_ROUNDING,
+        "sibling_correction_matrix": p.SIBLING_CORRECTION_MATRIX,
+        "conflicting_corrections": p.CONFLICTING_CORRECTIONS,
+        "corrections_by_country": p.CORRECTIONS_BY_COUNTRY,
+        "domain_consistency_summary": p.DOMAIN_CONSISTENCY_SUMMARY,
+        "sibling_pair_fanout": p.SIBLING_PAIR_FANOUT,
+        "master_relationships": r.MASTER_RELATIONSHIPS,
+        "master_relationships_edge_country": r.MASTER_RELATIONSHIPS_EDGE_COUNTRY,
+        "sibling_relationships": r.SIBLING_RELATIONSHIPS,
+        "relationship_diff": r.RELATIONSHIP_DIFF,
+        "relationship_mismatch_keys": r.RELATIONSHIP_MISMATCH_KEYS,
+        "relationship_gap_summary": r.RELATIONSHIP_GAP_SUMMARY,
+        "relationship_delivery": r.RELATIONSHIP_DELIVERY,
+        "relationship_delivery_changed": r.RELATIONSHIP_DELIVERY_CHANGED,
+        "corporate_family_groups": r.CORPORATE_FAMILY_GROUPS,
+        "duplicate_master_audit": a.DUPLICATE_MASTER_AUDIT,
+        "revenue_parse_quarantine": a.REVENUE_PARSE_QUARANTINE,
+        "company_key_quarantine": a.COMPANY_KEY_QUARANTINE,
+        "domain_text_variants": a.DOMAIN_TEXT_VARIANTS,
+        "orphan_references": a.ORPHAN_REFERENCES,
+        "unmatched_contact_domains": a.UNMATCHED_CONTACT_DOMAINS,
+        "quarterly_harmonization_run": pipeline_sql.QUARTERLY_STAGE_COUNTS,
+        "quarterly_run_restart": pipeline_sql.QUARTERLY_STAGE_COUNTS,
+    }

@@ -1,0 +1,20 @@
+"""DuckDB statement of the rows each stage of the quarterly run writes."""
+
+from concordia.operators import propagation_sql as p
+from concordia.operators.election_sql import with_masters
+from concordia.operators.relationships_sql import EDGE_CTES
+
+QUARTERLY_STAGE_COUNTS = with_masters(*p.QA_CTES, EDGE_CTES, select=f"""
+SELECT 'masters' AS stage, count(*) AS n_rows FROM masters_naics
+UNION ALL SELECT 'lookup', count(*) FROM lookup
+UNION ALL SELECT 'employee_count_qa', count(*) FROM employee_count_qa
+UNION ALL SELECT 'employee_count_delivery', count(*) FROM ({p.delivery("employee_count_qa", "employee_count", "new_employee_count", distinct=False, order=False)})
+UNION ALL SELECT 'revenue_qa', count(*) FROM revenue_qa
+UNION ALL SELECT 'revenue_delivery', count(*) FROM ({p.delivery("revenue_qa", "revenue", "new_revenue", order=False)})
+UNION ALL SELECT 'logo_qa', count(*) FROM logo_qa
+UNION ALL SELECT 'logo_delivery', count(*) FROM ({p.delivery("logo_qa", "logo", "new_logo_url", order=False)})
+UNION ALL SELECT 'naics_qa', count(*) FROM naics_qa
+UNION ALL SELECT 'naics_delivery', count(*) FROM ({p.delivery("naics_qa", "naics", "new_naics", order=False)})
+UNION ALL SELECT 'master_edges', count(*) FROM master_edges
+UNION ALL SELECT 'sibling_edges', count(*) FROM sibling_edges
+UNION ALL SELECT 'relationship_delivery', count(*) FROM master_edges WHERE EXISTS (SELECT 1 FROM mismatch)""")
