@@ -1,0 +1,61 @@
+"""Every job with an exact SQL statement gives the statement's rows over the given tables."""
+
+import datetime
+from collections import Counter
+
+import duckdb
+import pytest
+
+from concordia.oracle import oracle_queries
+from concordia.plans import jobs
+from tests.conftest import data_root
+
+TABLES = ("companies", "hv_contacts", "mv_positions", "company_naics", "company_relations")
+# Jobs whose input is prepared outside the library.
+PREPARED = {"naics_merge_rerun", "quarterly_run_restart"}
+STATEMENTS = {k: v for k, v in oracle_queries().items() if k not in PREPARED}
+# A core of the jobs, also run over the copy of the tables with nulls and repeated keys.
+CORE = ["masters_table_build", "contact_lookup_build", "employee_count_qa", "revenue_qa", "logo_qa", "naics_qa",
+        "relationship_diff", "relationship_delivery_changed", "masters_literal_not_in", "corporate_family_groups",
+        "domain_text_variants", "company_key_quarantine", "revenue_parse_quarantine"]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
+
+
+def _bag(records):
+    return Counter(tuple(_norm(x) for x in r) for r in records)
+
+
+def _duck(folder: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con.execute(sql).fetchall()
+
+
+def _check(spark, folder, name):
+    expected = _bag(_duck(folder, STATEMENTS[name]))
+    got = _bag(getattr(jobs, name)(spark, folder).collect())
+    assert got == expected, f"{name}: only in job {list((got - expected).items())[:3]}, only in SQL {list((expected - got).items())[:3]}"
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_job_matches_sql_smallest_scale(spark, name):
+    _check(spark, f"{data_root()}/sf0.001", name)
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_job_matches_sql_on_odd_rows(spark, name):
+    _check(spark, f"{data_root()}/odd", name)
+
+
+@pytest.mark.parametrize("name", ["employee_count_delivery", "naics_delivery", "relationship_delivery"])
+def test_job_matches_sql_sf001(spark, name):
+    _check(spark, f"{data_root()}/sf0.01", name)
