@@ -174,14 +174,45 @@ def master_rule3(companies: DataFrame, scores: DataFrame, policy: Policy = DEFAU
     return tag_rule(rows.select(*companies.columns), policy.rule_labels[2])
 
 
+def rule_domains(companies: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """(primary_domain, rule) for every domain Rule 2 or Rule 3 will decide, from one aggregate.
+
+    The cascade's tests only ask which kinds of records a domain has, so one partial aggregate per
+    domain answers all of them: Rule 1 owns domains with a home-country whitelist record; Rule 2 the
+    remaining domains with a home-country active record and foreign live records that are all
+    active; Rule 3 the domains with no home-country live record and at least one whitelist record.
+    """
+    p = domain_profile(companies, policy)
+    undecided = F.col("n_home_whitelist") == 0
+    rule2 = undecided & (F.col("n_home_active") > 0) & (F.col("n_foreign_live") > 0) & (F.col("n_foreign_whitelist") == 0)
+    rule3 = undecided & (F.col("n_home_live") == 0) & (F.col("n_whitelist") > 0)
+    return p.select(
+        "primary_domain", F.when(rule2, F.lit(2)).when(rule3, F.lit(3)).alias("rule")
+    ).filter(F.col("rule").isNotNull())
+
+
 def elect_masters(
     companies: DataFrame, hv_contacts: DataFrame, mv_positions: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The three-rule cascade as one lazy plan: Rule 1, Rule 2 and Rule 3 rows, repeats kept."""
+    """The three-rule cascade as one lazy plan: Rule 1, Rule 2 and Rule 3 rows, repeats kept.
+
+    Equal to applying the rules in order (`master_rule2` and `rule3_candidates` with the domains
+    decided so far), but the decided domains come from a single aggregate of `companies`.
+    """
     r1 = master_rule1(companies, policy)
-    r2 = master_rule2(companies, r1, policy)
-    decided = r1.select("primary_domain").unionByName(r2.select("primary_domain"))
-    cands = rule3_candidates(companies, decided, policy)
+    rules = rule_domains(companies, policy)
+    r2 = tag_rule(
+        companies.filter(is_home("company_country", policy) & _status(policy.active_status)
+                         & F.col("primary_domain").isNotNull())
+        .join(rules.filter(F.col("rule") == 2).select("primary_domain"), "primary_domain", "left_semi")
+        .select(*companies.columns),
+        policy.rule_labels[1],
+    )
+    cands = (
+        companies.filter(_status(policy.whitelist_status) & F.col("primary_domain").isNotNull())
+        .join(rules.filter(F.col("rule") == 3).select("primary_domain"), "primary_domain", "left_semi")
+        .select(*companies.columns)
+    )
     r3 = master_rule3(companies, candidate_scores(cands, hv_contacts, mv_positions, policy), policy)
     return r1.unionByName(r2).unionByName(r3)
 
@@ -239,6 +270,7 @@ def domain_profile(companies: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_if(live).alias("n_live"),
+            F.count_if(home & wl).alias("n_home_whitelist"),
             F.count_if(home & act).alias("n_home_active"),
             F.count_if(home & live).alias("n_home_live"),
             F.count_if(foreign & live).alias("n_foreign_live"),

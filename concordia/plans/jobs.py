@@ -14,7 +14,7 @@ from concordia.config import DEFAULT_POLICY
 from concordia.operators import audit, contacts, election, graph, propagation, relationships
 from concordia.plans import pipeline
 from concordia.plans.tables import CatalogStore, PathStore, TableExistsError
-from concordia.session import configure, fresh_location
+from concordia.session import configure, cut_lineage, fresh_location
 from concordia.sources.inputs import Inputs, load_inputs, schema_report, table_path
 from concordia.streaming import contacts as streams
 
@@ -27,7 +27,8 @@ def _inputs(spark: SparkSession, source_dir: str) -> Inputs:
 
 
 def _masters(i: Inputs) -> DataFrame:
-    return election.elect_masters(i.companies, i.hv_contacts, i.mv_positions, P)
+    """The elected masters, checkpointed: most jobs read them several times."""
+    return cut_lineage(election.elect_masters(i.companies, i.hv_contacts, i.mv_positions, P))
 
 
 def _scope(i: Inputs, masters: DataFrame | None = None) -> DataFrame:
@@ -46,7 +47,7 @@ def _masters_naics(i: Inputs, masters: DataFrame | None = None, drop_blank: bool
 
 def _qa(i: Inputs, attr: str, masters: DataFrame | None = None, lookup: DataFrame | None = None) -> DataFrame:
     m = _masters(i) if masters is None else masters
-    lk = _lookup(i, m) if lookup is None else lookup
+    lk = cut_lineage(_lookup(i, m)) if lookup is None else lookup
     if attr == "naics":
         return propagation.naics_qa(_masters_naics(i, m), i.companies, lk, i.company_naics, P)
     return propagation.attribute_qa(m, i.companies, lk, propagation.SPECS[attr], P)
@@ -54,7 +55,7 @@ def _qa(i: Inputs, attr: str, masters: DataFrame | None = None, lookup: DataFram
 
 def _all_qa(i: Inputs) -> dict[str, DataFrame]:
     m = _masters(i)
-    lk = _lookup(i, m)
+    lk = cut_lineage(_lookup(i, m))
     return {a: _qa(i, a, m, lk) for a in ("employee_count", "revenue", "logo_url", "naics")}
 
 
@@ -293,7 +294,7 @@ def corrections_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
 def domain_consistency_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     i = _inputs(spark, source_dir)
     m = _masters(i)
-    lk = _lookup(i, m)
+    lk = cut_lineage(_lookup(i, m))
     qa = {a: _qa(i, a, m, lk) for a in ("employee_count", "revenue", "logo_url", "naics")}
     return audit.domain_consistency_summary(m, _scope(i, m), qa)
 

@@ -98,22 +98,28 @@ class PathStore:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        # Versions this store has read or written; it is the only writer of its tables in a run.
+        self._versions: dict[str, str] = {}
 
     def _pointer(self, table: str) -> str:
         return f"{self.location}/{table}/_current"
 
     def _current(self, table: str) -> str | None:
+        if table in self._versions:
+            return self._versions[table]
         try:
             rows = self.spark.read.text(self._pointer(table)).collect()
         except AnalysisException:
             return None
         if not rows:
             return None
-        return json.loads(rows[0].value)["version"]
+        self._versions[table] = json.loads(rows[0].value)["version"]
+        return self._versions[table]
 
     def _point(self, table: str, version: str) -> None:
         doc = json.dumps({"version": version})
         self.spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("overwrite").text(self._pointer(table))
+        self._versions[table] = version
 
     def path(self, table: str) -> str:
         version = self._current(table)
