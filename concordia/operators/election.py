@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from concordia.config import DEFAULT_POLICY, Policy
 from concordia.functions.expressions import is_foreign, is_home, is_live
+from concordia.session import cut_lineage
 from concordia.operators.contacts import (
     count_contacts_by_group,
     master_domains,
@@ -226,7 +227,9 @@ def masters_literal_not_in(
     row. Rule 3's "no home-country live record" test is `NOT IN` too, against the domains of the
     undecided home-country live rows.
     """
-    r1 = master_rule1(companies, policy)
+    # Each NOT IN gate is a subquery over the rows before it; saving those rows keeps the gates of
+    # later rules from re-running the earlier ones.
+    r1 = cut_lineage(master_rule1(companies, policy))
     base = exclude_keys(
         companies.filter(is_home("company_country", policy) & _status(policy.active_status)),
         r1, "primary_domain", null_aware=True,
@@ -239,12 +242,14 @@ def masters_literal_not_in(
         .filter(F.col("_n_whitelist") == 0)
         .select("primary_domain")
     )
-    r2 = tag_rule(base.join(foreign_ok, "primary_domain", "left_semi").select(*companies.columns), policy.rule_labels[1])
+    r2 = cut_lineage(
+        tag_rule(base.join(foreign_ok, "primary_domain", "left_semi").select(*companies.columns), policy.rule_labels[1])
+    )
     decided = r1.select("primary_domain").unionByName(r2.select("primary_domain"))
-    home_live = exclude_keys(
+    home_live = cut_lineage(exclude_keys(
         companies.filter(is_home("company_country", policy) & is_live("company_status", policy)),
         decided, "primary_domain", null_aware=True,
-    )
+    ).select("primary_domain"))
     cands = exclude_keys(companies.filter(_status(policy.whitelist_status)), decided, "primary_domain", null_aware=True)
     cands = exclude_keys(cands, home_live, "primary_domain", null_aware=True)
     scores = candidate_scores(cands, hv_contacts, mv_positions, policy)
