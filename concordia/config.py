@@ -1,6 +1,6 @@
 """Policy constants of the harmonization job.
 
-The defaults are the literals of the original quarterly job. They are gathered here so that a
+The defaults are the values the quarterly job uses. They are gathered here so that a
 run can change one (for example the home country) without touching operator code.
 """
 

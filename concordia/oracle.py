@@ -1,7 +1,7 @@
 """SQL statements of what the jobs return, for DuckDB over views named after the input tables.
 
-The statements are kept beside the operators they check (`*_sql.py`). They are written in the plain
-form of the original job (`NOT IN`, joins that fan out, string aggregation), so they test the
+The statements are kept beside the operators they check (`*_sql.py`). They are written in a plain
+form (`NOT IN`, joins that fan out, string aggregation), so they test the
 DataFrame plans independently. Jobs whose result is approximate, random or not fixed have none.
 """
 

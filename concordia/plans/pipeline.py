@@ -168,7 +168,7 @@ def run_quarterly(
     """Run (or resume) the quarterly job into `output` and return (stage, n_rows).
 
     Required input columns are checked before anything is written. `changed_only=True` publishes
-    only the edges of mismatching keys instead of the original job's all-or-nothing delivery.
+    only the edges of mismatching keys instead of the all-or-nothing delivery.
     `stop_after` ends the run after the named stage, as an operator would between hand-offs.
     """
     check_required_columns(inputs.as_dict())
