@@ -94,3 +94,8 @@ def joined_codes(codes: Column, policy: Policy = DEFAULT_POLICY) -> Column:
     `codes` is the per-row code expression; NULLs are skipped, so a group of NULLs gives ''.
     """
     return F.array_join(F.array_sort(F.collect_set(codes)), policy.code_separator)
+
+
+def normalize_revenue(text: str | Column, policy: Policy = DEFAULT_POLICY) -> Column:
+    """Revenue text in millions as whole units: parsed, zero read as unknown, scaled and rounded."""
+    return scale_revenue(revenue_value(text), policy)

@@ -86,15 +86,17 @@ def master_rule2(
     """Home-country active rows of undecided domains whose foreign live records are all active.
 
     `decided` holds rows with a `primary_domain` column (for example the saved Rule 1 masters);
-    by default the Rule 1 rows.
+    without it the undecided domains come from the one-aggregate domain classification.
     """
-    if decided is None:
-        decided = master_rule1(companies, policy)
     rows = companies.filter(
         is_home("company_country", policy) & _status(policy.active_status) & F.col("primary_domain").isNotNull()
     )
-    rows = rows.join(domains_of(decided), "primary_domain", "left_anti")
-    rows = rows.join(foreign_active_only_domains(companies, policy), "primary_domain", "left_semi")
+    if decided is None:
+        rule2 = rule_domains(companies, policy).filter(F.col("rule") == 2).select("primary_domain")
+        rows = rows.join(rule2, "primary_domain", "left_semi")
+    else:
+        rows = rows.join(domains_of(decided), "primary_domain", "left_anti")
+        rows = rows.join(foreign_active_only_domains(companies, policy), "primary_domain", "left_semi")
     return tag_rule(rows.select(*companies.columns), policy.rule_labels[1])
 
 
@@ -107,16 +109,16 @@ def rule3_candidates(
 ) -> DataFrame:
     """Whitelist rows of undecided domains that have no home-country live record.
 
-    `decided` defaults to the Rule 1 and Rule 2 rows.
+    `decided` holds the rows decided so far (Rules 1 and 2); without it the domains come from the
+    one-aggregate domain classification.
     """
-    if decided is None:
-        r1 = master_rule1(companies, policy)
-        decided = r1.select("primary_domain").unionByName(
-            master_rule2(companies, r1, policy).select("primary_domain")
-        )
     rows = companies.filter(_status(policy.whitelist_status) & F.col("primary_domain").isNotNull())
-    rows = rows.join(domains_of(decided), "primary_domain", "left_anti")
-    rows = rows.join(home_live_domains(companies, policy), "primary_domain", "left_anti")
+    if decided is None:
+        rule3 = rule_domains(companies, policy).filter(F.col("rule") == 3).select("primary_domain")
+        rows = rows.join(rule3, "primary_domain", "left_semi")
+    else:
+        rows = rows.join(domains_of(decided), "primary_domain", "left_anti")
+        rows = rows.join(home_live_domains(companies, policy), "primary_domain", "left_anti")
     return rows.select(*companies.columns)
 
 

@@ -246,6 +246,23 @@ def naics_qa(masters_with_naics, companies, lookup, company_naics, policy: Polic
     )
 
 
+def employee_count_ingest(qa: DataFrame) -> DataFrame:
+    """Employee-count ingestion file: every QA tuple once, repeats across masters kept, sorted by domain."""
+    return attribute_delivery(qa, EMPLOYEE_COUNT)
+
+
+def revenue_ingest(qa: DataFrame) -> DataFrame:
+    return attribute_delivery(qa, REVENUE)
+
+
+def logo_ingest(qa: DataFrame) -> DataFrame:
+    return attribute_delivery(qa, LOGO)
+
+
+def naics_ingest(qa: DataFrame) -> DataFrame:
+    return attribute_delivery(qa, NAICS)
+
+
 def delivery_from_stored_qa(stored_qa: DataFrame) -> DataFrame:
     """Employee-count ingestion columns from a saved employee-count QA table, unsorted, repeats kept."""
     return stored_qa.select(
