@@ -172,7 +172,7 @@ def lookup_counts_by_company(lookup: DataFrame) -> DataFrame:
 
 def approx_contact_lookup(
     scope: DataFrame, hv_contacts: DataFrame, mv_positions: DataFrame,
-    policy: Policy = DEFAULT_POLICY, lg_config_k: int = 16,
+    policy: Policy = DEFAULT_POLICY, lg_config_k: int = 14,
 ) -> DataFrame:
     """The contact lookup with HyperLogLog estimates in place of exact distinct counts.
 

@@ -60,14 +60,17 @@ def backfill_masters_naics(store: CatalogStore | PathStore, inputs: Inputs, tabl
                            drop_blank: bool = False, policy: Policy = DEFAULT_POLICY) -> None:
     """Add the industry-code column to the saved masters and fill its NULLs from the code lists."""
     masters = store.read(table)
+    ids = masters.select("company_id").distinct()
+    codes = propagation.naics_rollup(inputs.company_naics.join(ids, "company_id", "left_semi"), drop_blank, policy)
     if isinstance(store, CatalogStore):
         if "naics" not in masters.columns:
             store.add_column(table, "naics", "string")
-    elif "naics" not in masters.columns:
-        store.replace(propagation.add_column(masters, "naics", "string"), table)
-    ids = store.read(table).select("company_id").distinct()
-    codes = inputs.company_naics.join(ids, "company_id", "left_semi")
-    store.merge_fill_nulls(table, propagation.naics_rollup(codes, drop_blank, policy), "company_id", "naics")
+        store.merge_fill_nulls(table, codes, "company_id", "naics")
+    else:
+        # A folder table is rewritten by the merge anyway, so the new column is added in the same write.
+        if "naics" not in masters.columns:
+            masters = propagation.add_column(masters, "naics", "string")
+        store.replace(propagation.merge_fill_nulls(masters, codes, "company_id", "naics"), table)
 
 
 def input_fingerprint(inputs: Inputs) -> str:
