@@ -10,6 +10,7 @@ were appended, or after the industry-code fill) ends with the tables of one unin
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,8 +75,12 @@ def backfill_masters_naics(store: CatalogStore | PathStore, inputs: Inputs, tabl
 
 
 def input_fingerprint(inputs: Inputs) -> str:
-    """The files behind each input, as a stable text; a rerun on other files redoes every stage."""
-    return json.dumps({name: sorted(df.inputFiles()) for name, df in inputs.as_dict().items()}, sort_keys=True)
+    """A digest of the files behind each input; a rerun on other files redoes every stage.
+
+    The listing of a very large input can hold many thousand paths, so only its digest is recorded.
+    """
+    listing = json.dumps({name: sorted(df.inputFiles()) for name, df in inputs.as_dict().items()}, sort_keys=True)
+    return hashlib.sha256(listing.encode("utf-8")).hexdigest()
 
 
 class StageLog:
