@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concordia.session import cut_lineage
+from concordia.session import checkpoint_round
 
 
 def domain_edges(companies: DataFrame, relations: DataFrame) -> DataFrame:
@@ -74,9 +74,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     step is an aggregate plus a join, so a hub node is combined map-side rather than collected.
     """
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    e = cut_lineage(_normalise(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))))
+    e = checkpoint_round(_normalise(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))))
     for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(e)))
+        nxt = checkpoint_round(_small_star(_large_star(e)))
         if _same_edges(e, nxt):
             e = nxt
             break
@@ -141,7 +141,7 @@ def ultimate_parents(companies: DataFrame, relations: DataFrame) -> DataFrame:
         F.coalesce(F.col("parent"), F.col("domain")).alias("ptr"),
         F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("depth"),
     )
-    ptr = cut_lineage(ptr)
+    ptr = checkpoint_round(ptr)
     n = ptr.count()
     rounds = max(1, math.ceil(math.log2(max(n, 2)))) + 1
     for _ in range(rounds):
@@ -152,7 +152,7 @@ def ultimate_parents(companies: DataFrame, relations: DataFrame) -> DataFrame:
             (F.col("depth") + F.when(F.col("ptr2") == F.col("ptr"), F.lit(0)).otherwise(F.coalesce(F.col("depth2"), F.lit(0)))).alias("depth"),
             (F.col("ptr2") != F.col("ptr")).alias("_moved"),
         )
-        nxt = cut_lineage(nxt)
+        nxt = checkpoint_round(nxt)
         moved = nxt.filter(F.col("_moved")).limit(1).count()
         ptr = nxt.drop("_moved")
         if moved == 0:

@@ -15,7 +15,7 @@ from concordia.operators import audit, contacts, election, graph, propagation, r
 from concordia.plans import pipeline
 from concordia.plans.tables import CatalogStore, PathStore, TableExistsError
 from concordia.session import configure, cut_lineage, fresh_location
-from concordia.sources.inputs import Inputs, load_inputs, schema_report, table_path
+from concordia.sources.inputs import Inputs, load_inputs, schema_report
 from concordia.streaming import contacts as streams
 
 P = DEFAULT_POLICY
@@ -512,6 +512,3 @@ def quarterly_harmonization_run(spark: SparkSession, source_dir: str) -> DataFra
     i = _inputs(spark, source_dir)
     return pipeline.run_quarterly(spark, i, fresh_location(spark, "quarterly_run"), P)
 
-
-def input_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(source_dir, name))

@@ -45,10 +45,22 @@ def fresh_location(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the reliable checkpoint folder and return it with a short lineage.
+    """Save `df` as a Parquet table in the shared folder and return it read back.
 
-    Used between iterations of graph algorithms; a lost executor then recomputes from the
-    checkpoint, not from the first iteration.
+    Used for intermediates that later steps read several times and between iterations of graph
+    algorithms. A lost executor then recomputes from the saved files, not from the first step, and
+    readers get column pruning and filter pushdown on the saved table.
+    """
+    path = f"{shared_dir(df.sparkSession)}/saved/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def checkpoint_round(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of one round of an iterative job, in the shared checkpoint folder.
+
+    Rounds are read once, whole, by the next round, so the checkpoint's row format suits them and
+    avoids writing many small Parquet files per round.
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
