@@ -481,26 +481,28 @@ def hv_contact_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """hv counts kept current from the contact export read as a stream, run until caught up."""
     i, store, location = _stream_setup(spark, source_dir, "hv_contact_counts_stream")
     rows = streams.file_stream(spark, source_dir.rstrip("/"), "hv_contacts.parquet", i.hv_contacts.schema)
-    streams.hv_counts_stream(rows, store.read("scope"), store, "hv_counts", f"{location}/_checkpoint", P).awaitTermination()
-    return store.read("hv_counts")
+    path = f"{location}/hv_counts"
+    streams.hv_counts_stream(rows, store.read("scope"), path, f"{location}/_checkpoint", P).awaitTermination()
+    return streams.current_state(spark, path, "company_id")
 
 
 def mv_contact_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """mv counts kept current from positions read as a stream, run until caught up."""
     i, store, location = _stream_setup(spark, source_dir, "mv_contact_counts_stream")
     rows = streams.file_stream(spark, source_dir.rstrip("/"), "mv_positions.parquet", i.mv_positions.schema)
-    streams.mv_counts_stream(rows, store.read("scope"), store, "mv_counts", f"{location}/_checkpoint", P).awaitTermination()
-    return store.read("mv_counts")
+    path = f"{location}/mv_counts"
+    streams.mv_counts_stream(rows, store.read("scope"), path, f"{location}/_checkpoint", P).awaitTermination()
+    return streams.current_state(spark, path, "company_id")
 
 
 def contact_latest_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current version per contact, upserted from the contact export read as a stream."""
     i = _inputs(spark, source_dir)
     location = fresh_location(spark, "contact_latest_state")
-    store = PathStore(spark, location)
     rows = streams.file_stream(spark, source_dir.rstrip("/"), "hv_contacts.parquet", i.hv_contacts.schema)
-    streams.latest_contact_stream(rows, store, "contacts_current", f"{location}/_checkpoint").awaitTermination()
-    return store.read("contacts_current").select(
+    path = f"{location}/contacts_current"
+    streams.latest_contact_stream(rows, path, f"{location}/_checkpoint").awaitTermination()
+    return streams.current_state(spark, path, "contactid").select(
         "contactid", *streams.CONTACT_VERSION_FIELDS, "updated_at"
     )
 

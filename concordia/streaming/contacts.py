@@ -2,9 +2,12 @@
 
 Nothing is dropped for lateness: the stateful steps have no watermark, so a row with an older
 change time still counts, and a late version never replaces a newer one because the current state
-is a maximum over versions. Each query writes its result with `foreachBatch` into a saved table
-keyed like the result, replacing only the keys the micro-batch changed. Progress is saved in the
-query's checkpoint folder, so a restarted query continues where it stopped without recounting.
+is a maximum over versions. Each query runs in update mode, so a micro-batch holds the new value of
+every key it changed; `foreachBatch` writes those rows to a folder of the result table named after
+the batch. The current table is the row of each key from its latest batch, a partial aggregate read
+on demand, so a micro-batch writes only what changed, never the whole table. A replayed batch
+overwrites its own folder, so replays are harmless. Progress is saved in the query's checkpoint
+folder, so a restarted query continues where it stopped without recounting.
 """
 
 from __future__ import annotations
@@ -15,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from concordia.config import DEFAULT_POLICY, Policy
 from concordia.functions.expressions import contact_counts, contact_country
-from concordia.plans.tables import PathStore
 
 CONTACT_VERSION_FIELDS = ["domain", "primaryCountry", "personalCountry", "lvl", "isSuspended", "isDeleted"]
 
@@ -30,28 +32,33 @@ def file_stream(spark: SparkSession, directory: str, file_pattern: str, schema,
     )
 
 
-def upsert(store: PathStore, table: str, batch: DataFrame, key: str) -> None:
-    """Replace the rows of the batch's keys in `table` (creating it on the first batch)."""
-    if store.exists(table):
-        current = store.read(table)
-        merged = current.join(batch.select(key), key, "left_anti").unionByName(batch)
-    else:
-        merged = batch
-    store.replace(merged, table)
+BATCH = "batch"
 
 
-def _start(result: DataFrame, store: PathStore, table: str, key: str, checkpoint: str,
-           available_now: bool) -> StreamingQuery:
+def write_changes(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write one micro-batch's changed rows to the table folder `path`, under its batch id."""
+    batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+
+
+def current_state(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The current table: for each key, its row from the latest batch that changed it."""
+    changes = spark.read.parquet(path)
+    columns = [c for c in changes.columns if c != BATCH]
+    latest = F.max_by(F.struct(*columns), F.col(BATCH)).alias("row")
+    return changes.groupBy(key).agg(latest).select("row.*")
+
+
+def _start(result: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = (
         result.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _batch_id: upsert(store, table, batch, key))
+        .foreachBatch(lambda batch, batch_id: write_changes(batch, batch_id, path))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def hv_counts_stream(contacts: DataFrame, scope: DataFrame, store: PathStore, table: str, checkpoint: str,
+def hv_counts_stream(contacts: DataFrame, scope: DataFrame, path: str, checkpoint: str,
                      policy: Policy = DEFAULT_POLICY, available_now: bool = True) -> StreamingQuery:
     """Distinct counting contacts per scoped company id, from a stream of contact rows.
 
@@ -67,10 +74,10 @@ def hv_counts_stream(contacts: DataFrame, scope: DataFrame, store: PathStore, ta
         .dropDuplicates(["company_id", "contactid"])
     )
     counts = matched.groupBy("company_id").agg(F.count(F.lit(1)).cast("bigint").alias("hvc"))
-    return _start(counts, store, table, "company_id", checkpoint, available_now)
+    return _start(counts, path, checkpoint, available_now)
 
 
-def mv_counts_stream(positions: DataFrame, scope: DataFrame, store: PathStore, table: str, checkpoint: str,
+def mv_counts_stream(positions: DataFrame, scope: DataFrame, path: str, checkpoint: str,
                      policy: Policy = DEFAULT_POLICY, available_now: bool = True) -> StreamingQuery:
     """Distinct counted-source people per scoped company id, from a stream of position rows."""
     ids = scope.select("company_id").distinct()
@@ -81,10 +88,10 @@ def mv_counts_stream(positions: DataFrame, scope: DataFrame, store: PathStore, t
         .dropDuplicates(["company_id", "person_id"])
     )
     counts = people.groupBy("company_id").agg(F.count(F.lit(1)).cast("bigint").alias("mvc"))
-    return _start(counts, store, table, "company_id", checkpoint, available_now)
+    return _start(counts, path, checkpoint, available_now)
 
 
-def latest_contact_stream(contacts: DataFrame, store: PathStore, table: str, checkpoint: str,
+def latest_contact_stream(contacts: DataFrame, path: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """One current row per contact id: the version with the greatest change time (NULL lowest),
     ties broken by the other fields compared as text in byte order, NULL lowest."""
@@ -92,4 +99,4 @@ def latest_contact_stream(contacts: DataFrame, store: PathStore, table: str, che
     state = contacts.filter(F.col("contactid").isNotNull()).groupBy("contactid").agg(best).select(
         "contactid", *[F.col(f"v.{c}").alias(c) for c in CONTACT_VERSION_FIELDS], F.col("v.updated_at").alias("updated_at")
     )
-    return _start(state, store, table, "contactid", checkpoint, available_now)
+    return _start(state, path, checkpoint, available_now)

@@ -60,14 +60,24 @@ def test_stream_restart_gives_same_counts(spark):
     m = election.elect_masters(i.companies, i.hv_contacts, i.mv_positions)
     store.replace(contacts.company_scope(i.companies, m), "scope")
     src = streams.file_stream(spark, folder, "hv_contacts.parquet", i.hv_contacts.schema)
-    ck = f"{store.location}/_checkpoint"
-    streams.hv_counts_stream(src, store.read("scope"), store, "hv", ck).awaitTermination()
-    first = bag(store.read("hv"))
-    streams.hv_counts_stream(src, store.read("scope"), store, "hv", ck).awaitTermination()
-    assert bag(store.read("hv")) == first
+    ck, path = f"{store.location}/_checkpoint", f"{store.location}/hv"
+    streams.hv_counts_stream(src, store.read("scope"), path, ck).awaitTermination()
+    first = bag(streams.current_state(spark, path, "company_id"))
+    streams.hv_counts_stream(src, store.read("scope"), path, ck).awaitTermination()
+    assert bag(streams.current_state(spark, path, "company_id")) == first
     assert first == bag(contacts.hv_contact_counts(store.read("scope"), i.hv_contacts))
 
 
+def test_latest_change_of_a_key_wins(spark):
+    path = fresh_location(spark, "changes")
+    schema = "company_id bigint, hvc bigint"
+    streams.write_changes(spark.createDataFrame([(1, 3), (2, 5)], schema), 0, path)
+    streams.write_changes(spark.createDataFrame([(1, 4)], schema), 1, path)
+    # A replayed batch overwrites its own folder.
+    streams.write_changes(spark.createDataFrame([(1, 4)], schema), 1, path)
+    assert bag(streams.current_state(spark, path, "company_id")) == [(1, 4), (2, 5)]
+
+
 def test_interrupted_run_resumes_to_the_same_tables(spark):
     folder = f"{data_root()}/sf0.001"
     i = load_inputs(spark, folder)
