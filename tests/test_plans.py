@@ -36,3 +36,8 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_live_status_filter_reaches_the_companies_scan(spark):
+    plan = _plan(jobs.employee_count_qa(spark, f"{data_root()}/sf0.001"))
+    assert "In(company_status, [active,whitelist])" in plan
