@@ -27,6 +27,7 @@ from concordia.functions.expressions import (
     scale_revenue,
 )
 from concordia.operators.contacts import lookup_counts_by_company
+from concordia.operators.skew import skew_aware_join
 
 ValueFn = Callable[[DataFrame, Policy], Column]
 
@@ -99,6 +100,15 @@ NAICS = AttributeSpec(
 SPECS = {s.name: s for s in (EMPLOYEE_COUNT, REVENUE, LOGO, NAICS)}
 
 
+def _pair_join(siblings: DataFrame, masters: DataFrame, policy: Policy) -> DataFrame:
+    """Siblings joined to the masters of their domain; hot domains are salted by sibling record."""
+    return skew_aware_join(
+        siblings, masters, "primary_domain", "inner",
+        salt_from=["company_id", "company_country"], buckets=policy.salt_buckets,
+        min_rows=policy.hot_key_rows, max_keys=policy.max_hot_keys,
+    )
+
+
 def sibling_pairs(masters: DataFrame, companies: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Distinct (master, sibling) pairs: same domain, another known country, another id, live sibling."""
     m = (
@@ -114,7 +124,7 @@ def sibling_pairs(masters: DataFrame, companies: DataFrame, policy: Policy = DEF
         .distinct()
     )
     return (
-        m.join(s, "primary_domain", "inner")
+        _pair_join(s, m, policy)
         .filter((F.col("company_country") != F.col("master_company_country"))
                 & (F.col("company_id") != F.col("master_company_id")))
         .select("master_company_id", "company_id", "primary_domain", "master_company_country", "company_country")
@@ -188,7 +198,7 @@ def attribute_qa(
     """
     m = _master_side(masters, spec, policy)
     s = _sibling_side(companies, spec, policy, sibling_values)
-    pairs = m.join(s, "primary_domain", "inner").filter(
+    pairs = _pair_join(s, m, policy).filter(
         (F.col("company_country") != F.col("master_company_country"))
         & (F.col("company_id") != F.col("master_company_id"))
         & spec.differs(F.col("_m_value"), F.col("_s_value"))

@@ -36,3 +36,48 @@ def salted_join(
     b = big.withColumn(SALT, F.pmod(F.xxhash64(salt_col), F.lit(buckets)).cast("int"))
     s = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return b.join(s, [*on, SALT], how).drop(SALT)
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int) -> DataFrame:
+    """Keys holding more than max(min_rows, total / max_keys) rows of `df`.
+
+    Fewer than `max_keys` keys can each hold more than 1/max_keys of the rows, so the result has
+    fewer than `max_keys` rows whatever the data size: it is safe to broadcast.
+    """
+    total = df.select(F.count(F.lit(1))).scalar()
+    threshold = F.greatest(F.lit(float(min_rows)), total / F.lit(float(max_keys)))
+    return (
+        df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > threshold)
+        .select(key)
+    )
+
+
+def skew_aware_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    salt_from: list[str],
+    buckets: int,
+    min_rows: int = 100_000,
+    max_keys: int = 10_000,
+) -> DataFrame:
+    """Equi-join on `key` that salts only the hot keys of `big`.
+
+    Rows of a hot key on the big side are spread over `buckets` salts by the hash of `salt_from`;
+    rows of that key on the small side are repeated once per salt. Other keys join as usual, so the
+    small side grows only by its hot keys' rows times `buckets`.
+    """
+    hot = F.broadcast(hot_keys(big, key, min_rows, max_keys).withColumn("_hot", F.lit(True)))
+    b = big.join(hot, key, "left").withColumn(
+        SALT,
+        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(buckets)).cast("int"))
+        .otherwise(F.lit(0)),
+    ).drop("_hot")
+    s = small.join(hot, key, "left").withColumn(
+        SALT,
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
+    ).drop("_hot")
+    return b.join(s, [key, SALT], how).drop(SALT)

@@ -27,3 +27,13 @@ def test_several_keys_count_the_union_and_shared_keys_count_fully(spark):
     q = contacts.qualifying_contacts(hv_df)
     got = rows(contacts.count_contacts_by_group(scope, q, ["company_id"]), "company_id", "n", "n_mgr")
     assert got == [(1, 60, 2), (2, 59, 0), (3, 1, 1)]
+
+
+def test_skew_aware_join_equals_plain_join_with_a_hot_key(spark):
+    from concordia.operators.skew import hot_keys, skew_aware_join
+    # Made-up rows: key 0 holds most of the big side.
+    big = spark.createDataFrame([(0 if i % 5 else i % 7, i) for i in range(300)], "k int, v int")
+    small = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (3, "d")], "k int, w string")
+    assert [r.k for r in hot_keys(big, "k", min_rows=1, max_keys=2).collect()] == [0]
+    got = skew_aware_join(big, small, "k", salt_from=["v"], buckets=5, min_rows=1, max_keys=2)
+    assert rows(got) == rows(big.join(small, "k"))
