@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concordia.llm import sharding, token_files, tokenization
+from concordia.llm import near_duplicates, sharding, token_files, tokenization, warc
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,17 @@ def document_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
             yield pa.record_batch([batch["key"], batch["start"], sizes, sums], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return token_files.read_tokens(manifest).mapInArrow(check, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All pages written to web archives and read back: type, payload length and digest of each record."""
+    folder = warc.write_archives(table(spark, source_dir, "pages"), "page_id", "url", "html")
+    number = lambda c: F.regexp_extract(c, r"^urn:page:(-?\d+)$", 1).try_cast("long")
+    return warc.read_archives(spark, folder).select(
+        number("record_id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", number("refers_to").alias("refers_to")
+    )
+
+
+def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its near-duplicate component and whether it is the one that stays."""
+    return near_duplicates.components(table(spark, source_dir, "documents"), "doc_id")
