@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concordia.llm import near_duplicates, sharding, token_files, tokenization, warc
+from concordia.llm import near_duplicates, sharding, token_files, tokenization, toxicity, warc
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,11 @@ def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its near-duplicate component and whether it is the one that stays."""
     return near_duplicates.components(table(spark, source_dir, "documents"), "doc_id")
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of the ids."""
+    docs, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit(docs, labels.filter(~held_out), "doc_id", "toxic")
+    return toxicity.score(docs, model, "doc_id").select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
