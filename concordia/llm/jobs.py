@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concordia.llm import near_duplicates, sharding, token_files, tokenization, toxicity, warc
+from concordia.llm import decontamination, extraction, near_duplicates, search, sharding, token_files, tokenization, toxicity, warc
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -82,3 +82,21 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     model = toxicity.fit(docs, labels.filter(~held_out), "doc_id", "toxic")
     return toxicity.score(docs, model, "doc_id").select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, each with the item and how much of it was found."""
+    return decontamination.find_leaks(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"), "doc_id", "item_id")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, source_dir, "pages").select("page_id", "url", "html")
+    return extraction.extract(pages, "html").withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product."""
+    vectors = table(spark, source_dir, "embeddings")
+    found = search.top_k(vectors, vectors.filter(F.col("vec_id") % 50 == 0), "vec_id", "embedding", 5)
+    return found.withColumnRenamed("id", "vec_id")
