@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concordia.llm import decontamination, extraction, near_duplicates, search, sharding, token_files, tokenization, toxicity, warc
+from concordia.llm import decontamination, extraction, mixing, near_duplicates, search, sharding, token_files, tokenization, toxicity, warc
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -100,3 +100,10 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     vectors = table(spark, source_dir, "embeddings")
     found = search.top_k(vectors, vectors.filter(F.col("vec_id") % 50 == 0), "vec_id", "embedding", 5)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model learned from six sevenths of the ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = mixing.score(table(spark, source_dir, "documents"), "doc_id", ~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
