@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordia.llm import decontamination, extraction, mixing, near_duplicates, search, sharding, token_files, tokenization, toxicity, warc
@@ -76,12 +76,22 @@ def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame
     return near_duplicates.components(table(spark, source_dir, "documents"), "doc_id")
 
 
+def held_out(parts: int, part: int) -> Column:
+    """Whether the checksum of the document id leaves the remainder `part`; such documents are kept out of learning."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def toxicity_examples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The labels that toxicity is learned from: four fifths of them."""
+    return table(spark, source_dir, "labels").filter(~held_out(5, 0))
+
+
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four fifths of the ids."""
-    docs, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = toxicity.fit(docs, labels.filter(~held_out), "doc_id", "toxic")
-    return toxicity.score(docs, model, "doc_id").select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    docs = table(spark, source_dir, "documents")
+    model = toxicity.fit(docs, toxicity_examples(spark, source_dir), "doc_id", "toxic")
+    scored = toxicity.score(docs, model, "doc_id")
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,6 +114,5 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log10 probability of every document under a model learned from six sevenths of the ids."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    scored = mixing.score(table(spark, source_dir, "documents"), "doc_id", ~held_out)
+    scored = mixing.score(table(spark, source_dir, "documents"), "doc_id", ~held_out(7, 2))
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")

@@ -166,6 +166,19 @@ def fit(docs: DataFrame, labels: DataFrame, key: str, label: str, column: str =
     return model
 
 
+def judge(texts: pa.Array, model: Model) -> tuple[np.ndarray, list[list[dict]]]:
+    """Score and nearest examples of each text."""
+    row, term, count, _ = term_counts(texts, model.terms)
+    weight = vector(row, model.idf[term] * (1 + np.log(count)), len(texts))
+    cuts = np.searchsorted(row, np.arange(len(texts) + 1))
+    votes, evidence = np.zeros(len(texts)), [[] for _ in range(len(texts))]
+    for i in np.flatnonzero(np.diff(cuts)):
+        found, cosine = model.nearest(term[cuts[i] : cuts[i + 1]], weight[cuts[i] : cuts[i + 1]])
+        votes[i] = model.vote(found, cosine)
+        evidence[i] = [{"id": model.ids[j], "label": int(model.labels[j]), "cosine": float(c)} for j, c in zip(found, cosine)]
+    return model.score(votes), evidence
+
+
 def score(docs: DataFrame, model: Model, key: str, column: str = "text") -> DataFrame:
     """(key, score, evidence) for every row: the label's chance, and the nearest examples with label and cosine.
 
@@ -176,17 +189,20 @@ def score(docs: DataFrame, model: Model, key: str, column: str = "text") -> Data
     near = pa.list_(pa.struct({"id": pa.string(), "label": pa.int32(), "cosine": pa.float64()}))
 
     def run(batches):
-        m = shared.value
         for batch in slices(batches, "text", 8 << 20):
-            row, term, count, _ = term_counts(batch["text"], m.terms)
-            weight = vector(row, m.idf[term] * (1 + np.log(count)), len(batch))
-            cuts = np.searchsorted(row, np.arange(len(batch) + 1))
-            votes, evidence = np.zeros(len(batch)), [[] for _ in range(len(batch))]
-            for i in np.flatnonzero(np.diff(cuts)):
-                found, cosine = m.nearest(term[cuts[i] : cuts[i + 1]], weight[cuts[i] : cuts[i + 1]])
-                votes[i] = m.vote(found, cosine)
-                evidence[i] = [{"id": m.ids[j], "label": int(m.labels[j]), "cosine": float(c)} for j, c in zip(found, cosine)]
-            yield pa.record_batch([batch["key"], pa.array(m.score(votes)), pa.array(evidence, near)], names=["key", "score", "evidence"])
+            scores, evidence = judge(batch["text"], shared.value)
+            yield pa.record_batch([batch["key"], pa.array(scores), pa.array(evidence, near)], names=["key", "score", "evidence"])
 
     kind = rows.schema["key"].dataType.simpleString()
     return rows.mapInArrow(run, f"key {kind}, score double, evidence array<struct<id:string,label:int,cosine:double>>").withColumnRenamed("key", key)
+
+
+def below(docs: DataFrame, model: Model, limit: float = 0.5, column: str = "text") -> DataFrame:
+    """The rows of docs, unchanged, whose text scores below the limit."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        for batch in slices(batches, column, 8 << 20):
+            yield batch.filter(pa.array(judge(batch[column], shared.value)[0] < limit))
+
+    return docs.mapInArrow(run, docs.schema)
