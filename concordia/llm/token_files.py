@@ -172,5 +172,5 @@ def read_tokens(manifest: DataFrame, key_type: str = "long") -> DataFrame:
                         yield pa.record_batch([keys, pa.array(ends[row:stop] + start), pa.array(lists, pa.binary())], names=["key", "start", "ids"])
                         row = stop
 
-    spread = files.select("path", "start").repartition(F.col("path"))
+    spread = files.select("path", "start").repartition(min(max(manifest.count(), 1), 10_000))  # a fixed number, as these small rows mean much work
     return spread.mapInArrow(read, f"key {key_type}, start long, ids binary")

@@ -153,7 +153,8 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 8 << 20)
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("path", "length")
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes).cast("long"))
-    ranges = files.select("path", F.explode(starts).alias("start")).repartition("path", "start")
+    ranges = files.select("path", F.explode(starts).alias("start"))
+    ranges = ranges.repartition(min(max(ranges.count(), 1), 10_000))  # a fixed number, as these small rows mean much work
 
     def read(batches):
         for batch in batches:
