@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
@@ -86,6 +87,49 @@ def frequent(words: DataFrame, most: int) -> DataFrame:
     return words.filter(step >= least) if least is not None else words.limit(0)
 
 
+def possibly_in(ids: DataFrame) -> Callable[[Column], Column]:
+    """A test of a column against the single column of ids: false only if the value is not among them.
+
+    The ids set bits in a table of fixed size (Bloom, 1970), so it can be broadcast whatever their number; with very many
+    it lets more values pass. It spares a join the rows that cannot match, and their shuffle.
+    """
+    bits, block = 1 << 26, 1 << 19
+
+    def mark(batches):
+        table = np.zeros(bits, bool)
+        for batch in batches:
+            hashes = batch.column(0).to_numpy()
+            table[hashes & (bits - 1)] = table[(hashes >> 32) & (bits - 1)] = True
+        for start in range(0, bits, block):
+            if (part := table[start : start + block]).any():
+                yield pa.record_batch([pa.array([start]), pa.array([np.packbits(part).tobytes()], pa.binary())], names=["start", "part"])
+
+    def unite(group: pa.Table) -> pa.Table:
+        total = np.bitwise_or.reduce([np.frombuffer(x.as_buffer(), np.uint8) for x in group["part"]])
+        return pa.table({"start": group["start"][:1], "part": pa.array([total.tobytes()], pa.binary())})
+
+    table = np.zeros(bits // 8, np.uint8)
+    hashes = ids.select(F.xxhash64(ids.columns[0]).alias("hash"))
+    for row in hashes.mapInArrow(mark, "start long, part binary").groupBy("start").applyInArrow(unite, "start long, part binary").collect():
+        table[row["start"] // 8 : (row["start"] + block) // 8] = np.frombuffer(row["part"], np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def test(hashes: pd.Series) -> pd.Series:
+        places = [hashes.to_numpy() & (bits - 1), (hashes.to_numpy() >> 32) & (bits - 1)]
+        first, second = (shared.value[p >> 3] >> (7 - (p & 7)) & 1 for p in places)
+        return pd.Series((first & second).astype(bool))
+
+    return lambda column: test(F.xxhash64(column))
+
+
+def without(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows of docs whose key is not among the ids, a table with the one column `key`. Rows that surely stay skip the join."""
+    possible = possibly_in(ids)(F.col(key))
+    doubtful = docs.filter(possible).join(ids, key, "left_anti").select(*docs.columns)
+    return docs.filter(~possible).unionByName(doubtful)
+
+
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a URI as Spark writes it (`file:/x`, `hdfs://host/x`, `/x`)."""
     if path.startswith("file:/") and not path.startswith("file://"):

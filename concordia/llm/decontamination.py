@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concordia.llm.common import slices, split_words, text_of
+from concordia.llm.common import possibly_in, slices, split_words, text_of
 from concordia.session import cut_lineage
 
 PASSAGE, STEP = 64, 32
@@ -215,4 +215,5 @@ def _find(docs: DataFrame, items: pa.Table, key: str, column: str, size: int) ->
     near = hits.mapInArrow(search, f"id {kind}, piece int, start int, cosine double") if pieces else spark.createDataFrame([], f"id {kind}, piece int, start int, cosine double")
     places = cut_lineage(near.groupBy("id").agg(F.collect_list(F.struct("piece", "start", "cosine")).alias("places")))
     item_kind = {"int64": "long", "int32": "int"}.get(str(items["item"].type), "string")
-    return texts.join(places, "id").mapInArrow(check, f"id {kind}, item {item_kind}, cosine double, overlap double, answer_overlap double")
+    likely = texts.filter(possibly_in(places.select("id"))(F.col("id")))
+    return likely.join(places, "id").mapInArrow(check, f"id {kind}, item {item_kind}, cosine double, overlap double, answer_overlap double")

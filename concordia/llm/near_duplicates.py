@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concordia.llm.common import slices, split_words, text_of
+from concordia.llm.common import possibly_in, slices, split_words, text_of
 from concordia.operators.graph import connected_components
 from concordia.session import cut_lineage
 
@@ -166,8 +166,9 @@ def components(docs: DataFrame, key: str, column: str = "text", width: int = 4,
     own = cut_lineage(sketches(docs, key, column, width))
     classes = cut_lineage(own.filter("mark is not null and id is not null").groupBy("mark").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("registers").alias("registers")))
     pairs = cut_lineage(candidates(classes, percent / 100))
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col(key).cast("long").alias("id"), text_of(column).alias("text")).join(ids, "id", "left_semi")
+    ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    texts = docs.select(F.col(key).cast("long").alias("id"), text_of(column).alias("text"))
+    texts = texts.filter(possibly_in(ids)(F.col("id"))).join(ids, "id", "left_semi")
     texts = cut_lineage(texts.dropDuplicates(["id"]))
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b"))
     first = roots(confirm(best, texts, width, percent))

@@ -63,8 +63,9 @@ def split_pieces(text: Column, definition: str) -> Column:
 
 
 def encode_words(words: list[str], tokenizer) -> pa.Array:
-    """Ids of each word as little-endian unsigned 32-bit numbers."""
-    return pa.array([np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], pa.binary())
+    """Ids of each word as little-endian unsigned 32-bit numbers. The library's results are large, so few are held at once."""
+    parts = (tokenizer.encode_batch_fast(words[i : i + 4096], add_special_tokens=False) for i in range(0, len(words), 4096))
+    return pa.array((np.array(e.ids, "<u4").tobytes() for part in parts for e in part), pa.binary())
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordia.llm import decontamination, near_duplicates, tokenization, toxicity
+from concordia.llm.common import without
 from concordia.llm.jobs import table, tokenizer_path, toxicity_examples
-from concordia.session import fresh_location
+from concordia.session import cut_lineage, fresh_location
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,13 +22,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, and all others."""
-    return docs.join(near_duplicates.components(docs, "doc_id").filter("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    copies = cut_lineage(near_duplicates.components(docs, "doc_id").filter("not kept").select("doc_id"))
+    return without(docs, copies, "doc_id")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaks = decontamination.find_leaks(docs, table(spark, sf_dir, "benchmark"), "doc_id", "item_id")
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, cut_lineage(leaks.select("doc_id").distinct()), "doc_id")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
