@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from concordia.llm.common import file_system, new_file, slices, text_of
-from concordia.llm.tokenization import encode_batch, load, read_definition, split_pieces
+from concordia.llm.tokenization import Encoder, encode_batch, read_definition, small_batches, split_pieces
 from concordia.session import cut_lineage, fresh_location
 
 CHUNK = 1 << 16
@@ -125,12 +125,13 @@ def write_tokens(docs: DataFrame, key: str, tokenizer: str, end_id: int, column:
     or lost tasks leave no double rows. Null texts are empty; null keys come first; equal keys keep any order.
     """
     definition = read_definition(tokenizer)
+    small_batches(docs.sparkSession)
     folder = fresh_location(docs.sparkSession, "tokens")
     ordered = docs.select(F.col(key).alias("key"), text_of(column).alias("text")).repartitionByRange("key").sortWithinPartitions("key")
     split = ordered.select("key", split_pieces(F.col("text"), definition).alias("words"))
 
     def write(batches: Iterator[pa.RecordBatch]):
-        model, writer, sink = load(definition), None, None
+        model, writer, sink = Encoder(definition), None, None
         system, root = file_system(folder)
         for batch in batches:
             if writer is None:
