@@ -67,8 +67,12 @@ def revenue_value(text: str | Column) -> Column:
 
 
 def scale_revenue(value: str | Column, policy: Policy = DEFAULT_POLICY) -> Column:
-    """Millions to whole units, rounded half away from zero; NULL when it does not fit a bigint."""
-    return F.round(col(value) * F.lit(policy.revenue_multiplier), 0).try_cast("bigint")
+    """Millions to whole units, rounded half away from zero; NULL when it does not fit a bigint.
+
+    Decimal arithmetic on the number as written keeps exact halves exact.
+    """
+    exact = col(value).cast("string").try_cast("decimal(30,12)")
+    return F.round(exact * F.lit(int(policy.revenue_multiplier)).cast("decimal(7,0)"), 0).try_cast("bigint")
 
 
 def revenue_problem(text: str | Column) -> Column:

@@ -2,8 +2,8 @@
 relationship edges, and report the rows of every stage.
 
 Every stage writes its full result below the output location, named after the stage. A stage is
-recorded as done only after its table is complete, together with a fingerprint of the inputs. A
-restarted run skips the stages recorded for the same inputs and redoes the first unrecorded stage
+recorded as done only after its table is complete, together with a fingerprint of inputs and options. A
+restarted run skips the stages recorded for the same fingerprint and redoes the first unrecorded stage
 and every stage after it from scratch, so a run stopped after any write (say after Rule 2 rows
 were appended, or after the industry-code fill) ends with the tables of one uninterrupted run.
 """
@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from concordia.config import DEFAULT_POLICY, Policy
 from concordia.operators import contacts, election, propagation, relationships
 from concordia.plans.tables import CatalogStore, PathStore
+from concordia.session import cut_lineage
 from concordia.sources.inputs import Inputs, check_required_columns
 
 STAGES = (
@@ -44,17 +45,20 @@ def build_masters(store: CatalogStore | PathStore, inputs: Inputs, table: str =
     """Write the masters table rule by rule, each rule reading the domains saved so far.
 
     Rule 1 creates the table (replacing any earlier attempt), Rule 2 is appended from a query that
-    reads the saved table, the Rule 3 scores go to a staging table, Rule 3 is appended from it and
-    the staging table is dropped where the store supports dropping.
+    reads the saved table, the Rule 3 scores go to a staging table outside the results, and Rule 3 is
+    appended from it.
     """
     c = inputs.companies
     store.replace(election.master_rule1(c, policy), table)
     store.append(election.master_rule2(c, store.read(table), policy), table)
     candidates = election.rule3_candidates(c, store.read(table), policy)
-    store.replace(election.candidate_scores(candidates, inputs.hv_contacts, inputs.mv_positions, policy), scores_table)
-    store.append(election.master_rule3(c, store.read(scores_table), policy), table)
-    if hasattr(store, "drop"):
+    scores = election.candidate_scores(candidates, inputs.hv_contacts, inputs.mv_positions, policy)
+    if isinstance(store, CatalogStore):
+        store.replace(scores, scores_table)
+        store.append(election.master_rule3(c, store.read(scores_table), policy), table)
         store.drop(scores_table)
+    else:  # the output location holds results only
+        store.append(election.master_rule3(c, cut_lineage(scores), policy), table)
 
 
 def backfill_masters_naics(store: CatalogStore | PathStore, inputs: Inputs, table: str = "masters",
@@ -71,16 +75,23 @@ def backfill_masters_naics(store: CatalogStore | PathStore, inputs: Inputs, tabl
         # A folder table is rewritten by the merge anyway, so the new column is added in the same write.
         if "naics" not in masters.columns:
             masters = propagation.add_column(masters, "naics", "string")
-        store.replace(propagation.merge_fill_nulls(masters, codes, "company_id", "naics"), table)
+        store.update(propagation.merge_fill_nulls(masters, codes, "company_id", "naics"), table)
 
 
-def input_fingerprint(inputs: Inputs) -> str:
-    """A digest of the files behind each input; a rerun on other files redoes every stage.
+def run_fingerprint(inputs: Inputs, policy: Policy, changed_only: bool) -> str:
+    """A digest of the input data and the options; a rerun on other data or with other options redoes every stage.
 
-    The listing of a very large input can hold many thousand paths, so only its digest is recorded.
+    Inputs read from files count by path, length and change time of each file, others by their rows. Each gives one row.
     """
-    listing = json.dumps({name: sorted(df.inputFiles()) for name, df in inputs.as_dict().items()}, sort_keys=True)
-    return hashlib.sha256(listing.encode("utf-8")).hexdigest()
+    parts = [repr(policy), str(changed_only)]
+    for name, df in inputs.as_dict().items():
+        try:
+            state = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        except AnalysisException:
+            state = df
+        row = F.xxhash64(*[F.col(c) for c in state.columns]).cast("decimal(38,0)")
+        parts.append(f"{name} {state.agg(F.count(F.lit(1)), F.sum(row)).first()}")
+    return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()
 
 
 class StageLog:
@@ -182,7 +193,7 @@ def run_quarterly(
     check_required_columns(inputs.as_dict())
     store = PathStore(spark, output)
     log = StageLog(spark, output)
-    fingerprint = input_fingerprint(inputs)
+    fingerprint = run_fingerprint(inputs, policy, changed_only)
     builders = _stage_builders(store, inputs, policy, changed_only)
     redo = not resume
     for stage in STAGES:

@@ -2,20 +2,19 @@
 
 Two stores share one interface. `CatalogStore` keeps tables in a schema of the session catalog
 (`saveAsTable`, `insertInto`, `DROP TABLE`, `ALTER TABLE ... ADD COLUMNS`). `PathStore` keeps them
-as Parquet folders below one location, so a later session (a restarted run) finds them without any
-catalog. Parquet has no in-place MERGE and a query may not overwrite the files it reads, so an
-update writes a new version of the table and then points the table at it.
+as plain Parquet folders below one location, so a later session (a restarted run) finds them without
+any catalog. Parquet has no in-place MERGE, so an update writes the whole table anew.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from concordia.operators.propagation import merge_fill_nulls
+from concordia.session import cut_lineage
 
 
 class TableExistsError(RuntimeError):
@@ -89,49 +88,35 @@ class CatalogStore:
 
 
 class PathStore:
-    """Tables as Parquet folders below `location`; each table may have several versions.
+    """Tables as plain Parquet folders `<location>/<table>`, readable by their path.
 
-    `<location>/<table>/_current.json` names the version in use. A version is written completely
-    before the pointer moves, so a stopped run never leaves a half-written current version.
+    `replace` overwrites what an earlier run wrote there. A query may not overwrite the files it reads, so an update
+    first saves its rows in the shared folder.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
 
-    def _pointer(self, table: str) -> str:
-        return f"{self.location}/{table}/_current"
-
-    def _current(self, table: str) -> str | None:
-        try:
-            rows = self.spark.read.text(self._pointer(table)).collect()
-        except AnalysisException:
-            return None
-        if not rows:
-            return None
-        return json.loads(rows[0].value)["version"]
-
-    def _point(self, table: str, version: str) -> None:
-        doc = json.dumps({"version": version})
-        self.spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("overwrite").text(self._pointer(table))
-
     def path(self, table: str) -> str:
-        version = self._current(table)
-        if version is None:
-            raise FileNotFoundError(f"no saved table {table} under {self.location}")
-        return f"{self.location}/{table}/{version}"
+        return f"{self.location}/{table}"
 
     def exists(self, table: str) -> bool:
-        return self._current(table) is not None
+        try:
+            self.read(table)
+        except AnalysisException:
+            return False
+        return True
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
     def replace(self, df: DataFrame, table: str) -> None:
-        """Write a new version and make it current; earlier versions are left in place."""
-        version = f"v{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(f"{self.location}/{table}/{version}")
-        self._point(table, version)
+        df.write.mode("overwrite").parquet(self.path(table))
+
+    def update(self, df: DataFrame, table: str) -> None:
+        """Replace the table by rows computed from it."""
+        self.replace(cut_lineage(df), table)
 
     def create(self, df: DataFrame, table: str) -> None:
         if self.exists(table):
@@ -139,9 +124,8 @@ class PathStore:
         self.replace(df, table)
 
     def append(self, df: DataFrame, table: str) -> None:
-        """Append by position into the current version; `df` may read that version."""
-        target = self.read(table)
-        df.toDF(*target.columns).write.mode("append").parquet(self.path(table))
+        """Append by position; `df` may read the table."""
+        df.toDF(*self.read(table).columns).write.mode("append").parquet(self.path(table))
 
     def merge_fill_nulls(self, table: str, source: DataFrame, on: str, column: str) -> None:
-        self.replace(merge_fill_nulls(self.read(table), source, on, column), table)
+        self.update(merge_fill_nulls(self.read(table), source, on, column), table)

@@ -22,14 +22,14 @@ from concordia.functions.expressions import contact_counts, contact_country
 CONTACT_VERSION_FIELDS = ["domain", "primaryCountry", "personalCountry", "lvl", "isSuspended", "isDeleted"]
 
 
-def file_stream(spark: SparkSession, directory: str, file_pattern: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files of `directory` matching `file_pattern`, read as a stream in file order."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_pattern)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(directory)
-    )
+def file_stream(spark: SparkSession, directory: str, table: str, schema, files_per_trigger: int = 100) -> DataFrame:
+    """The Parquet table `table` of `directory`, a folder of files or a single file, read as a stream."""
+    path = f"{directory.rstrip('/')}/{table}"
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    first = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path").first()
+    if first and first["path"].endswith(f"/{table}"):  # a stream reads folders only
+        return reader.option("pathGlobFilter", table).parquet(directory)
+    return reader.parquet(path)
 
 
 BATCH = "batch"

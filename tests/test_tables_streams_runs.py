@@ -1,7 +1,10 @@
 """Saved tables, streams and the quarterly run, including restarts."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from concordia.config import DEFAULT_POLICY
+from concordia.functions.expressions import normalize_revenue
 from concordia.operators import contacts, election
 from concordia.plans import jobs, pipeline
 from concordia.plans.tables import CatalogStore, PathStore, TableExistsError
@@ -95,3 +98,34 @@ def test_interrupted_run_resumes_to_the_same_tables(spark):
     for stage in pipeline.STAGES:
         assert bag(store.read(stage)) == bag(clean_store.read(stage)), stage
     assert bag(pipeline.run_quarterly(spark, i, out)) == clean
+
+
+def test_run_on_changed_data_or_options_redoes_its_stages(spark, tmp_path):
+    source, out = str(tmp_path / "in"), fresh_location(spark, "changed")
+    tables = load_inputs(spark, f"{data_root()}/sf0.001").as_dict()
+    for name, df in tables.items():
+        df.write.parquet(f"{source}/{name}.parquet")
+    before = dict(map(tuple, pipeline.run_quarterly(spark, load_inputs(spark, source), out, stop_after="masters").collect()))
+    c = tables["companies"]
+    c.unionByName(c.limit(1).withColumns({
+        "company_country": F.lit("US"), "company_status": F.lit("whitelist"), "primary_domain": F.lit("new.example"),
+    })).write.mode("overwrite").parquet(f"{source}/companies.parquet")
+    inputs = load_inputs(spark, source)
+    after = dict(map(tuple, pipeline.run_quarterly(spark, inputs, out, stop_after="masters").collect()))
+    assert after["masters"] == before["masters"] + 1 == spark.read.parquet(f"{out}/masters").count()
+    prints = {pipeline.run_fingerprint(inputs, DEFAULT_POLICY, changed) for changed in (True, False)}
+    assert len(prints) == 2
+
+
+def test_stream_reads_a_table_of_several_files(spark, tmp_path):
+    spark.range(10).repartition(3).write.parquet(str(tmp_path / "t.parquet"))
+    stream = streams.file_stream(spark, str(tmp_path), "t.parquet", spark.range(1).schema)
+    query = stream.writeStream.format("memory").queryName("several_files").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("several_files").count() == 10
+
+
+def test_revenue_keeps_exact_halves(spark):
+    values = spark.createDataFrame([("4.0000015",), ("-4.0000015",), ("1e3",), ("1e300",), ("0",)], "t string")
+    got = [r[0] for r in values.select(normalize_revenue("t")).collect()]
+    assert got == [4000002, -4000002, 1_000_000_000, None, None]
