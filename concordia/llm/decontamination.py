@@ -143,7 +143,11 @@ def _find(docs: DataFrame, items: pa.Table, key: str, column: str, size: int) ->
     counts = {r["term"]: r["n"] for r in texts.select("text").mapInArrow(frequency, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
     total = counts.get(-1, 0)
     spread = np.array([counts.get(i, 0) for i in range(len(vocabulary))])
-    rare = np.flatnonzero(spread <= max(0.05 * total, 20))  # words in more than 5 % of the texts tell little
+    telling = spread <= max(0.05 * total, 20)  # words in more than 5 % of the texts tell little
+    for a, b in zip(item_words.bounds[:-1], item_words.bounds[1:]):  # but every item keeps its eight rarest
+        own = np.unique(item_words.codes[a:b])
+        telling[own[np.argsort(spread[own], kind="stable")[:8]]] = True
+    rare = np.flatnonzero(telling)
     terms, idf = vocabulary.take(pa.array(rare)), np.log((total + 1) / (spread[rare] + 1)) + 1
 
     def locate(batches):
