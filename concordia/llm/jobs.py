@@ -32,21 +32,20 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text decoded from them."""
-    docs = table(spark, source_dir, "documents")
-    ids = tokenization.encode(docs, "doc_id", tokenizer_path())
+    encoded = tokenization.encode(table(spark, source_dir, "documents"), "doc_id", tokenizer_path())
+    definition = tokenization.read_definition(tokenizer_path())
 
     def digest(batches):
         decimal = pa.array(map(str, range(1 << 17)))
-        sha = lambda data: hashlib.sha256(data).hexdigest()
-        for batch in batches:
-            lists = [np.frombuffer(x.as_py(), "<u4") for x in batch["ids"]]
-            joined = (",".join(decimal.take(pa.array(x)).to_pylist()) for x in lists)
-            yield pa.record_batch(
-                [batch["doc_id"], pa.array([len(x) for x in lists], pa.int64()), pa.array([sha(x.encode()) for x in joined]), pa.array([sha(x.as_py().encode()) for x in batch["text"]])],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    return tokenization.decode(ids, tokenizer_path()).mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        sha = lambda values: pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in values], pa.string())
+        for batch in tokenization.decode_batches(batches, definition):  # in the same worker, to spare memory
+            sizes = pc.divide(pc.binary_length(batch["ids"]), 4)
+            ids = decimal.take(pa.array(np.frombuffer(b"".join(batch["ids"].to_pylist()), "<u4")))
+            bounds = pa.array(np.concatenate([[0], np.cumsum(sizes.to_numpy())]), pa.int32())
+            joined = pc.binary_join(pa.ListArray.from_arrays(bounds, ids), ",")
+            yield pa.record_batch([batch["doc_id"], sizes.cast(pa.int64()), sha(joined), sha(batch["text"])], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return encoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_token_files(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from concordia.llm.common import file_system, new_file, slices, text_of
-from concordia.llm.tokenization import Encoder, encode_batch, read_definition, small_batches, split_pieces
+from concordia.llm.tokenization import Encoder, read_definition, small_batches
 from concordia.session import cut_lineage, fresh_location
 
 CHUNK = 1 << 16
@@ -128,18 +128,17 @@ def write_tokens(docs: DataFrame, key: str, tokenizer: str, end_id: int, column:
     small_batches(docs.sparkSession)
     folder = fresh_location(docs.sparkSession, "tokens")
     ordered = docs.select(F.col(key).alias("key"), text_of(column).alias("text")).repartitionByRange("key").sortWithinPartitions("key")
-    split = ordered.select("key", split_pieces(F.col("text"), definition).alias("words"))
 
     def write(batches: Iterator[pa.RecordBatch]):
-        model, writer, sink = Encoder(definition), None, None
+        encoder, writer, sink = Encoder(definition), None, None
         system, root = file_system(folder)
-        for batch in batches:
+        for batch in slices(batches, "text", 8 << 20):
             if writer is None:
                 system.create_dir(root)
                 path = new_file(root, ".tokens")
                 sink = system.open_output_stream(path)
                 writer = Writer(sink, bits)
-            ids, ends = encode_batch(batch["words"], model)
+            ids, ends = encoder.encode_texts(batch["text"])
             ids = np.insert(ids, ends[1:], end_id).astype("<u4")
             writer.add(pa.record_batch([batch["key"], pa.array(np.diff(ends) + 1)], names=["key", "n_tokens"]), ids)
         if writer:
@@ -148,7 +147,7 @@ def write_tokens(docs: DataFrame, key: str, tokenizer: str, end_id: int, column:
             name = f"{folder}/{path.rpartition('/')[2]}"
             yield pa.record_batch([pa.array([name]), pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([writer.n])], names=["path", "part", "n_ids"])
 
-    return cut_lineage(split.mapInArrow(write, "path string, part int, n_ids long"))
+    return cut_lineage(ordered.mapInArrow(write, "path string, part int, n_ids long"))
 
 
 def read_tokens(manifest: DataFrame, key_type: str = "long") -> DataFrame:

@@ -1,6 +1,6 @@
 """Byte-level BPE over a table: each distinct word is encoded once, its ids are joined back by position.
 
-Spark splits every text into the tokenizer's words. The distinct words form a table that is encoded once. Joining
+Every text is split at spaces where the tokenizer splits too. The distinct words form a table that is encoded once. Joining
 ids back takes two ways that together cover every word: frequent words, a table of bounded size, reach the tasks
 by broadcast; the others join on the word, and none of those is frequent enough to skew the join. Texts travel
 as compressed word numbers. Ids turn back into text through a table from id to piece.
@@ -16,19 +16,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from concordia.llm.common import frequent, slices, text_of
+from concordia.llm.common import Words, frequent, slices, text_of
 from concordia.session import cut_lineage
 
-# The word pattern of byte-level BPE: contractions, letters, numbers, other signs, white space.
-WORD = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The pattern of byte-level BPE: contractions, letters, numbers, other signs, white space.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of `flat` that begin at `starts` and have `sizes` items, one after the other."""
+    ends = np.cumsum(sizes)
+    return flat[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 class Encoder:
-    """Ids of single words under a tokenizer's JSON definition.
+    """Splits texts into words that can be encoded alone, and gives the ids of words, under a tokenizer's JSON definition.
 
     Runs on tiktoken, which gives the same ids as the tokenizers library when ids follow the order of merges, in a third
     of the time.
@@ -37,19 +43,61 @@ class Encoder:
     def __init__(self, definition: str):
         import tiktoken
 
-        self.special = {t["content"]: [t["id"]] for t in json.loads(definition)["added_tokens"]}
-        taken = {i for (i,) in self.special.values()}
-        ranks = {piece: i for i, piece in enumerate(piece_bytes(definition)) if piece and i not in taken}
-        self.model = tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+        special = {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
+        taken = set(special.values())
+        pieces = piece_bytes(definition)
+        self.lengths = np.array([len(p) for p in pieces])
+        ranks = {piece: i for i, piece in enumerate(pieces) if piece and i not in taken}
+        self.model = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        names = "".join(f"|{re.escape(x)}" for x in special)
+        # Words that are encoded one by one, as the word before them could change their ids: those without a space and a sign after it.
+        self.lone = rf"^[^ ]|^ ?$|^ [^\p{{L}}\p{{N}}\p{{P}}\p{{S}}]{names}"
+        # A space starts no word if white space, a special token or the text's end follows.
+        self.inner = rf"^([\s\x0b\x{{85}}\p{{Z}}]{names}|$)"
+        self.doubtful = np.zeros(256, bool)
+        self.doubtful[[*range(9, 14), 0xC2, 0xE1, 0xE2, 0xE3, *(x.encode()[0] for x in special)]] = True
+
+    def split(self, texts: pa.Array) -> Words:
+        """Words with the space before them. Joined they give the text again, and so do their ids for the text's ids."""
+        lists = pc.split_pattern(texts, " ")
+        parts, first = lists.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
+        sizes, data = pc.binary_length(parts).to_numpy(), np.frombuffer(parts.buffers()[2] or b"", np.uint8)
+        at = np.frombuffer(parts.buffers()[1], np.int32)[parts.offset : parts.offset + len(parts)]
+        starts = sizes > 0
+        starts[starts] = ~self.doubtful[data[at[starts]]]
+        unsure = np.flatnonzero(~starts)
+        starts[unsure] = ~pc.match_substring_regex(parts.take(pa.array(unsure)), self.inner).to_numpy(zero_copy_only=False)
+        starts[first[:-1]] = True
+        begin = np.flatnonzero(starts)
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(begin, len(parts)), pa.int32()), parts), " ")
+        bounds = np.searchsorted(begin, first)
+        spaces = np.ones(len(begin), np.int8)
+        spaces[bounds[:-1]] = 0
+        coded = pc.binary_join_element_wise(pa.array(["", " "]).take(pa.array(spaces)), joined, "").dictionary_encode()
+        return Words(coded.indices.to_numpy(), bounds, coded.dictionary)
 
     def encode(self, words: pa.Array) -> pa.Array:
-        """Each word's ids as little-endian unsigned 32-bit numbers."""
-        ids = (self.special.get(w) or self.model.encode_ordinary(w) for w in words.to_pylist())
-        return pa.array((np.array(x, "<u4").tobytes() for x in ids), pa.binary())
+        """Each word's ids as little-endian unsigned 32-bit numbers. Most words are encoded in one go and their ids told apart by length."""
+        lone = pc.match_substring_regex(words, self.lone).to_numpy(zero_copy_only=False)
+        order = np.argsort(lone, kind="stable")
+        chained, rest = (words.take(pa.array(part)) for part in np.split(order, [len(words) - int(lone.sum())]))
+        ids = np.array(self.model.encode_ordinary("".join(chained.to_pylist())), "<u4")
+        cuts = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum(pc.binary_length(chained).to_numpy()), "right")
+        own = [self.model.encode(w, allowed_special="all") for w in rest.to_pylist()]
+        flat = np.concatenate([ids, *(np.array(x, "<u4") for x in own)]).astype("<u4")
+        ends = np.concatenate([[0], cuts, len(ids) + np.cumsum([len(x) for x in own], dtype=np.int64)]) * 4
+        coded = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(flat)])
+        return coded.take(pa.array(np.argsort(order)))
+
+    def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of whole texts and where each text's ids end; each distinct word is encoded once."""
+        words = self.split(texts)
+        table = IdTable(self.encode(words.vocabulary))
+        return table.of(words.codes), np.concatenate([[0], np.cumsum(table.sizes[words.codes])])[words.bounds]
 
 
 def small_batches(spark: SparkSession, rows: int = 2000) -> None:
-    """Lower the rows that Spark hands to Python at once: lists of words take many times the memory of their text."""
+    """Lower the rows that Spark hands to Python at once, as texts may be long."""
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(name)) <= rows:
         spark.conf.set(name, str(rows))
@@ -69,23 +117,6 @@ def read_definition(path: str) -> str:
     return definition
 
 
-def split_pieces(text: Column, definition: str) -> Column:
-    """The tokenizer's words of a text in order, white space included, so that joined they give the text again."""
-    words = lambda part: F.regexp_extract_all(part, F.lit(WORD), F.lit(0))
-    special = "|".join(re.escape(t["content"]) for t in json.loads(definition)["added_tokens"])
-    if not special:
-        return words(text)
-    found = F.regexp_extract_all(text, F.lit(special), F.lit(0))
-    between = F.transform(F.split(text, special, -1), lambda part, i: F.concat(words(part), F.slice(found, i + 1, 1)))
-    return F.when(text.rlike(special), F.flatten(between)).otherwise(words(text))
-
-
-def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The runs of `flat` that begin at `starts` and have `sizes` items, one after the other."""
-    ends = np.cumsum(sizes)
-    return flat[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
-
-
 class IdTable:
     """Ids of numbered words, held as one array."""
 
@@ -103,30 +134,21 @@ def id_lists(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())
 
 
-def encode_batch(lists: pa.Array, encoder: Encoder) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of texts given as lists of words, and where each text's ids end; each distinct word is encoded once."""
-    coded = lists.flatten().dictionary_encode()
-    table = IdTable(encoder.encode(coded.dictionary))
-    codes = coded.indices.to_numpy(zero_copy_only=False)
-    bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
-    return table.of(codes), np.concatenate([[0], np.cumsum(table.sizes[codes])])[bounds]
-
-
 def word_table(docs: DataFrame, definition: str, column: str = "text") -> DataFrame:
     """(word, n, ids): every distinct word of the texts, its count and its ids, encoded once."""
 
     def count(batches):
-        for batch in batches:
-            coded = batch.column(0).flatten().dictionary_encode()
-            n = np.bincount(coded.indices.to_numpy(zero_copy_only=False), minlength=len(coded.dictionary))
-            yield pa.record_batch([coded.dictionary, pa.array(n)], names=["word", "n"])
+        encoder = Encoder(definition)
+        for batch in slices(batches, "text", 8 << 20):
+            words = encoder.split(batch["text"])
+            yield pa.record_batch([words.vocabulary, pa.array(np.bincount(words.codes, minlength=len(words.vocabulary)))], names=["word", "n"])
 
     def encode(batches):
         encoder = Encoder(definition)
         for batch in batches:
             yield pa.record_batch([batch["word"], batch["n"], encoder.encode(batch["word"])], names=["word", "n", "ids"])
 
-    words = docs.select(split_pieces(text_of(column), definition).alias("words")).mapInArrow(count, "word string, n long")
+    words = docs.select(text_of(column).alias("text")).mapInArrow(count, "word string, n long")
     return cut_lineage(words.groupBy("word").agg(F.sum("n").alias("n")).mapInArrow(encode, "word string, n long, ids binary"))
 
 
@@ -141,32 +163,29 @@ def encode(docs: DataFrame, key: str, path: str, column: str = "text", most: int
     table = word_table(docs, definition, column)
     common = frequent(table, most)
     known = docs.sparkSession.sparkContext.broadcast(common.select("word", "ids").toArrow().combine_chunks())
-    text = text_of(column)
-    split = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("check"), split_pieces(text, definition).alias("words"))
+    texts = docs.select(F.col(key).alias("key"), F.xxhash64(text_of(column)).alias("check"), text_of(column).alias("text"))
 
     def number(batches: Iterator[pa.RecordBatch], rare: bool):
         """Texts as numbers of frequent words, 0 where a rare word stands; or the rare words with their positions."""
-        shared = known.value["word"].combine_chunks()
+        encoder, shared = Encoder(definition), known.value["word"].combine_chunks()
         pack = zstandard.ZstdCompressor(1)
-        for batch in batches:
-            lists = batch["words"]
-            coded = lists.flatten().dictionary_encode()
-            found = pc.fill_null(pc.index_in(coded.dictionary, shared), -1).to_numpy(zero_copy_only=False) + 1
-            codes = coded.indices.to_numpy(zero_copy_only=False)
-            numbers = found[codes].astype("<u4")
-            bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
+        for batch in slices(batches, "text", 8 << 20):
+            words = encoder.split(batch["text"])
+            found = pc.fill_null(pc.index_in(words.vocabulary, shared), -1).to_numpy(zero_copy_only=False) + 1
+            numbers = found[words.codes].astype("<u4")
             if rare:
                 at = np.flatnonzero(numbers == 0)
-                row = np.searchsorted(bounds, at, "right") - 1
+                row = np.searchsorted(words.bounds, at, "right") - 1
                 taken = batch.select(["key", "check"]).take(pa.array(row))
-                yield pa.record_batch([*taken.columns, pa.array((at - bounds[row]).astype(np.int32)), coded.dictionary.take(pa.array(codes[at]))], names=["key", "check", "at", "word"])
+                places = pa.array((at - words.bounds[row]).astype(np.int32))
+                yield pa.record_batch([*taken.columns, places, words.vocabulary.take(pa.array(words.codes[at]))], names=["key", "check", "at", "word"])
             else:
-                planes = [numbers[a:b].view(np.uint8).reshape(-1, 4).T.tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+                planes = [numbers[a:b].view(np.uint8).reshape(-1, 4).T.tobytes() for a, b in zip(words.bounds[:-1], words.bounds[1:])]
                 yield pa.record_batch([batch["key"], batch["check"], pa.array([pack.compress(x) for x in planes], pa.binary())], names=["key", "check", "body"])
 
-    kind = docs.select(F.col(key).alias("key")).schema["key"].dataType.simpleString()
-    bodies = split.mapInArrow(lambda b: number(b, False), f"key {kind}, check long, body binary")
-    places = split.mapInArrow(lambda b: number(b, True), f"key {kind}, check long, at int, word string")
+    kind = texts.schema["key"].dataType.simpleString()
+    bodies = texts.mapInArrow(lambda b: number(b, False), f"key {kind}, check long, body binary")
+    places = texts.mapInArrow(lambda b: number(b, True), f"key {kind}, check long, at int, word string")
     rare = table.join(common.select("word"), "word", "left_anti").select("word", "ids")
     filled = places.join(rare, "word").groupBy("key", "check").agg(F.collect_list(F.struct("at", "ids")).alias("rare"))
 
@@ -202,20 +221,20 @@ def piece_bytes(definition: str) -> list[bytes]:
     return [pieces.get(i, b"") for i in range(max(pieces) + 1)]
 
 
+def decode_batches(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
+    """The batches, cut smaller, with `text`, the text that their `ids` stand for."""
+    pieces = pa.array([*piece_bytes(definition), b""], pa.binary())
+    for batch in slices(batches, "ids", 4 << 20):
+        lists = [np.frombuffer(x.as_py() or b"", "<u4") for x in batch["ids"]]
+        ids = np.minimum(np.concatenate(lists), len(pieces) - 1)
+        bounds = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds), pieces.take(pa.array(ids))), b"")
+        texts = [x.as_py().decode("utf-8", "replace") if i.is_valid else None for x, i in zip(joined, batch["ids"])]
+        yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
+
+
 def decode(encoded: DataFrame, path: str) -> DataFrame:
     """The rows of `encoded` with `text`, the text that their `ids` stand for. Ids outside the vocabulary give nothing;
     null ids give a null text. The id-to-piece table has the tokenizer's fixed size, so every task holds it."""
-    definition = read_definition(path)
-
-    def join_pieces(batches):
-        pieces = pa.array([*piece_bytes(definition), b""], pa.binary())
-        for batch in slices(batches, "ids", 4 << 20):
-            lists = [np.frombuffer(x.as_py() or b"", "<u4") for x in batch["ids"]]
-            ids = np.minimum(np.concatenate(lists), len(pieces) - 1)
-            bounds = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
-            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds), pieces.take(pa.array(ids))), b"")
-            texts = [x.as_py().decode("utf-8", "replace") if i.is_valid else None for x, i in zip(joined, batch["ids"])]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
-
-    rows = encoded.drop("text")
-    return rows.mapInArrow(join_pieces, StructType([*rows.schema.fields, StructField("text", StringType())]))
+    definition, rows = read_definition(path), encoded.drop("text")
+    return rows.mapInArrow(lambda b: decode_batches(b, definition), StructType([*rows.schema.fields, StructField("text", StringType())]))
