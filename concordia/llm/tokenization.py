@@ -74,7 +74,16 @@ class Encoder:
         spaces = np.ones(len(begin), np.int8)
         spaces[bounds[:-1]] = 0
         coded = pc.binary_join_element_wise(pa.array(["", " "]).take(pa.array(spaces)), joined, "").dictionary_encode()
-        return Words(coded.indices.to_numpy(), bounds, coded.dictionary)
+        # A sign at a word's end is a word of its own, which keeps the distinct words few.
+        whole, codes = coded.dictionary, coded.indices.to_numpy()
+        signed = pc.match_substring_regex(whole, r"\p{L}[.,;:!?]$")
+        heads = pc.if_else(signed, pc.utf8_slice_codeunits(whole, 0, -1), whole)
+        signs = pc.utf8_slice_codeunits(whole.filter(signed), -1)
+        coded, signed = pa.concat_arrays([heads, signs]).dictionary_encode(), signed.to_numpy(zero_copy_only=False)
+        sizes = 1 + signed.astype(np.int64)
+        at, numbers = np.cumsum(sizes) - sizes, np.empty(int(sizes.sum()), np.int64)
+        numbers[at], numbers[at[signed] + 1] = np.split(coded.indices.to_numpy(), [len(whole)])
+        return Words(gather(numbers, at[codes], sizes[codes]), np.concatenate([[0], np.cumsum(sizes[codes])])[bounds], coded.dictionary)
 
     def encode(self, words: pa.Array) -> pa.Array:
         """Each word's ids as little-endian unsigned 32-bit numbers. Most words are encoded in one go and their ids told apart by length."""
