@@ -36,10 +36,8 @@ class Policy:
     rule_labels: tuple[str, str, str] = ("Rule - 1", "Rule - 2", "Rule - 3")
     # Number of salt buckets used to spread a hot join key over several tasks.
     salt_buckets: int = 32
-    # A domain with more live records than this (and more than 1/max_hot_keys of them) is hot and
-    # its master-sibling pairs are spread over `salt_buckets` tasks.
-    hot_key_rows: int = 100_000
-    max_hot_keys: int = 10_000
+    # A domain's master-sibling pairs are spread over one task for each so many pairs.
+    pairs_per_task: int = 10_000_000
 
     @property
     def live_statuses(self) -> tuple[str, str]:

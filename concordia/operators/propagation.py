@@ -27,7 +27,7 @@ from concordia.functions.expressions import (
     scale_revenue,
 )
 from concordia.operators.contacts import lookup_counts_by_company
-from concordia.operators.skew import skew_aware_join
+from concordia.operators.skew import key_salts, pair_join
 
 ValueFn = Callable[[DataFrame, Policy], Column]
 
@@ -100,15 +100,22 @@ NAICS = AttributeSpec(
 SPECS = {s.name: s for s in (EMPLOYEE_COUNT, REVENUE, LOGO, NAICS)}
 
 
-def _pair_join(siblings: DataFrame, masters: DataFrame, policy: Policy) -> DataFrame:
-    """Siblings joined to the masters of their domain; hot domains are salted by sibling record."""
-    return skew_aware_join(
-        siblings, masters, "primary_domain", "inner",
-        salt_from=["company_id", "company_country"], buckets=policy.salt_buckets,
-        min_rows=policy.hot_key_rows, max_keys=policy.max_hot_keys,
+def _live_records(companies: DataFrame, policy: Policy) -> DataFrame:
+    """Rows that can be siblings: live, with a domain and a country."""
+    return companies.filter(
+        is_live("company_status", policy) & F.col("primary_domain").isNotNull() & F.col("company_country").isNotNull()
     )
 
 
+def _pair_join(siblings: DataFrame, masters: DataFrame, companies: DataFrame, policy: Policy) -> DataFrame:
+    """Siblings joined to the masters of their domain, each domain spread by the number of its pairs.
+
+    Siblings are counted on the company rows alone, so that what was joined to them is not computed twice.
+    """
+    salts = key_salts(_live_records(companies, policy), masters, "primary_domain", policy.pairs_per_task)
+    return pair_join(siblings, masters, "primary_domain", salts)
+
+
 def sibling_pairs(masters: DataFrame, companies: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Distinct (master, sibling) pairs: same domain, another known country, another id, live sibling."""
     m = (
@@ -117,14 +124,9 @@ def sibling_pairs(masters: DataFrame, companies: DataFrame, policy: Policy = DEF
                 F.col("company_country").alias("master_company_country"))
         .distinct()
     )
-    s = (
-        companies.filter(is_live("company_status", policy) & F.col("primary_domain").isNotNull()
-                         & F.col("company_country").isNotNull())
-        .select("company_id", "primary_domain", "company_country")
-        .distinct()
-    )
+    s = _live_records(companies, policy).select("company_id", "primary_domain", "company_country").distinct()
     return (
-        _pair_join(s, m, policy)
+        _pair_join(s, m, companies, policy)
         .filter((F.col("company_country") != F.col("master_company_country"))
                 & (F.col("company_id") != F.col("master_company_id")))
         .select("master_company_id", "company_id", "primary_domain", "master_company_country", "company_country")
@@ -153,9 +155,7 @@ def sibling_code_lists(company_naics: DataFrame, policy: Policy = DEFAULT_POLICY
 
 def _sibling_side(companies: DataFrame, spec: AttributeSpec, policy: Policy,
                   sibling_values: DataFrame | None) -> DataFrame:
-    s = companies.filter(
-        is_live("company_status", policy) & F.col("primary_domain").isNotNull() & F.col("company_country").isNotNull()
-    )
+    s = _live_records(companies, policy)
     if sibling_values is not None:
         # Per-company values (the code lists) are joined after the live filter, once per company row.
         s = s.join(sibling_values.withColumnRenamed("naics", "_s_value"), "company_id", "left")
@@ -183,27 +183,26 @@ def _master_side(masters: DataFrame, spec: AttributeSpec, policy: Policy) -> Dat
     ).distinct()
 
 
-def attribute_qa(
+def attribute_corrections(
     masters: DataFrame,
     companies: DataFrame,
-    lookup: DataFrame,
     spec: AttributeSpec,
     policy: Policy = DEFAULT_POLICY,
     sibling_values: DataFrame | None = None,
 ) -> DataFrame:
-    """QA rows of one attribute: the sibling's identity and old value, the master's identity and new
-    value, the sibling's contact counts and the master's rule; one row per distinct tuple.
+    """Corrections of one attribute: the sibling's identity and old value, the master's identity and new
+    value, and the master's rule; one row per distinct tuple.
 
     `sibling_values` supplies per-company sibling values (company_id, naics) for code lists.
     """
     m = _master_side(masters, spec, policy)
     s = _sibling_side(companies, spec, policy, sibling_values)
-    pairs = _pair_join(s, m, policy).filter(
+    pairs = _pair_join(s, m, companies, policy).filter(
         (F.col("company_country") != F.col("master_company_country"))
         & (F.col("company_id") != F.col("master_company_id"))
         & spec.differs(F.col("_m_value"), F.col("_s_value"))
     )
-    qa = pairs.select(
+    return pairs.select(
         "company_id", "primary_domain", "company_country",
         spec.output(F.col("_s_value"), policy).alias(spec.old_column),
         "company_status", "primary_name", "master_company_id",
@@ -211,8 +210,19 @@ def attribute_qa(
         spec.output(F.col("_m_value"), policy).alias(spec.new_column),
         "master_company_status", "rule_name",
     ).distinct()
-    counts = lookup_counts_by_company(lookup)
-    qa = qa.join(counts, "company_id", spec.lookup_join)
+
+
+def attribute_qa(
+    masters: DataFrame,
+    companies: DataFrame,
+    lookup: DataFrame,
+    spec: AttributeSpec,
+    policy: Policy = DEFAULT_POLICY,
+    sibling_values: DataFrame | None = None,
+) -> DataFrame:
+    """QA rows of one attribute: its corrections with the sibling's contact counts."""
+    qa = attribute_corrections(masters, companies, spec, policy, sibling_values)
+    qa = qa.join(lookup_counts_by_company(lookup), "company_id", spec.lookup_join)
     return qa.select(
         "company_id", "primary_domain", "company_country", spec.old_column, "company_status", "primary_name",
         "master_company_id", "master_primary_domain", "master_company_country", spec.new_column,
@@ -222,7 +232,7 @@ def attribute_qa(
 
 
 def attribute_delivery(qa: DataFrame, spec: AttributeSpec) -> DataFrame:
-    """Ingestion file of one attribute: domain, countryCode, name, status and the new value."""
+    """Ingestion file of one attribute from its QA rows or corrections: domain, countryCode, name, status and the new value."""
     out = qa.select(
         F.col("primary_domain").alias("domain"),
         F.col("company_country").alias("countryCode"),
@@ -233,7 +243,7 @@ def attribute_delivery(qa: DataFrame, spec: AttributeSpec) -> DataFrame:
     if spec.deduplicate_delivery:
         out = out.distinct()
     if spec.sort_delivery:
-        out = out.orderBy("domain")
+        out = out.orderBy(*out.columns)  # by domain first; the others let a large domain span several tasks
     return out
 
 

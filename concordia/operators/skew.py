@@ -1,10 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A plain shuffle join sends every row of a key to one task. When one domain carries a third of all
-contacts, that task does a third of the work. Salting spreads the large side of such a key over
-`buckets` tasks and repeats each row of the small side once per bucket, so no task receives more
-than about 1/buckets of a hot key. Adaptive execution (`spark.sql.adaptive.skewJoin.enabled`) also
-splits skewed partitions at run time; salting makes the balance independent of that setting.
+contacts, that task does a third of the work. Salting spreads one side of such a key over several
+tasks and repeats each row of the other side once per salt.
 """
 
 from __future__ import annotations
@@ -12,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from concordia.session import cut_lineage
+
 SALT = "_salt"
 
 
@@ -38,46 +38,29 @@ def salted_join(
     return b.join(s, [*on, SALT], how).drop(SALT)
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int) -> DataFrame:
-    """Keys holding more than max(min_rows, total / max_keys) rows of `df`.
+def key_salts(left: DataFrame, right: DataFrame, key: str, pairs_per_task: int) -> DataFrame:
+    """(key, _n, _left): over how many salts a join should spread each key, and whether the left side has more rows.
 
-    Fewer than `max_keys` keys can each hold more than 1/max_keys of the rows, so the result has
-    fewer than `max_keys` rows whatever the data size: it is safe to broadcast.
+    A key of l x r pairs gets one salt per `pairs_per_task` pairs. Keys that need one salt only are left out.
+    The table is saved, so that Spark can split a hot key in the joins to it.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
-    threshold = F.greatest(F.lit(float(min_rows)), total / F.lit(float(max_keys)))
-    return (
-        df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > threshold)
-        .select(key)
-    )
+    count = lambda df, name: df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    sizes = count(left, "_l").join(count(right, "_r"), key)
+    n = F.ceil(F.col("_l").cast("double") * F.col("_r") / F.lit(pairs_per_task)).cast("int")
+    return cut_lineage(sizes.select(key, n.alias("_n"), (F.col("_l") >= F.col("_r")).alias("_left")).filter("_n > 1"))
 
 
-def skew_aware_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    how: str = "inner",
-    *,
-    salt_from: list[str],
-    buckets: int,
-    min_rows: int = 100_000,
-    max_keys: int = 10_000,
-) -> DataFrame:
-    """Equi-join on `key` that salts only the hot keys of `big`.
+def pair_join(left: DataFrame, right: DataFrame, key: str, salts: DataFrame) -> DataFrame:
+    """Inner equi-join on `key` for keys with many rows on both sides.
 
-    Rows of a hot key on the big side are spread over `buckets` salts by the hash of `salt_from`;
-    rows of that key on the small side are repeated once per salt. Other keys join as usual, so the
-    small side grows only by its hot keys' rows times `buckets`.
+    `salts` comes from `key_salts`. The side with more rows of a key is dealt over the key's salts by the hash of
+    the whole row, the other side is repeated once per salt, so every pair meets in exactly one task.
     """
-    hot = F.broadcast(hot_keys(big, key, min_rows, max_keys).withColumn("_hot", F.lit(True)))
-    b = big.join(hot, key, "left").withColumn(
-        SALT,
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(buckets)).cast("int"))
-        .otherwise(F.lit(0)),
-    ).drop("_hot")
-    s = small.join(hot, key, "left").withColumn(
-        SALT,
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop("_hot")
-    return b.join(s, [key, SALT], how).drop(SALT)
+
+    def spread(df: DataFrame, larger: Column) -> DataFrame:
+        own = F.array(F.pmod(F.xxhash64(*df.columns), F.col("_n")).cast("int"))
+        every = F.sequence(F.lit(0), F.col("_n") - 1)
+        salt = F.when(F.col("_n").isNull(), F.array(F.lit(0))).when(larger, own).otherwise(every)
+        return df.join(salts, key, "left").select(*df.columns, F.explode(salt).alias(SALT))
+
+    return spread(left, F.col("_left")).join(spread(right, ~F.col("_left")), [key, SALT]).drop(SALT)

@@ -53,10 +53,21 @@ def _qa(i: Inputs, attr: str, masters: DataFrame | None = None, lookup: DataFram
     return propagation.attribute_qa(m, i.companies, lk, propagation.SPECS[attr], P)
 
 
-def _all_qa(i: Inputs) -> dict[str, DataFrame]:
-    m = _masters(i)
-    lk = cut_lineage(_lookup(i, m))
-    return {a: _qa(i, a, m, lk) for a in ("employee_count", "revenue", "logo_url", "naics")}
+def _corrections(i: Inputs, attr: str, masters: DataFrame | None = None, drop_blank: bool = False) -> DataFrame:
+    """The QA rows without contact counts, for jobs that return none: contacts are read for the election only.
+
+    Every corrected record is live and in a master's domain, so the lookup would hold them all.
+    """
+    m = _masters(i) if masters is None else masters
+    if attr != "naics":
+        return propagation.attribute_corrections(m, i.companies, propagation.SPECS[attr], P)
+    codes = propagation.sibling_code_lists(i.company_naics, P)
+    return propagation.attribute_corrections(_masters_naics(i, m, drop_blank), i.companies, propagation.NAICS, P, codes)
+
+
+def _all_corrections(i: Inputs, masters: DataFrame | None = None) -> dict[str, DataFrame]:
+    m = _masters(i) if masters is None else masters
+    return {a: _corrections(i, a, m) for a in ("employee_count", "revenue", "logo_url", "naics")}
 
 
 def _catalog(spark: SparkSession, label: str) -> CatalogStore:
@@ -204,7 +215,7 @@ def _qa_then_delivery(spark: SparkSession, source_dir: str, attr: str, stage: st
     store.create(_qa(i, attr), f"{stage}_qa")
     store.create(propagation.attribute_delivery(store.read(f"{stage}_qa"), spec), f"{stage}_delivery")
     out = store.read(f"{stage}_delivery")
-    return out.orderBy("domain") if spec.sort_delivery else out
+    return out.orderBy(*out.columns) if spec.sort_delivery else out
 
 
 def employee_count_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -223,15 +234,14 @@ def logo_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Logo ingestion rows, saved as a table that replaces any earlier one of that name."""
     i = _inputs(spark, source_dir)
     store = _catalog(spark, "logo_delivery")
-    store.replace(propagation.attribute_delivery(_qa(i, "logo_url"), propagation.LOGO), "logo_delivery")
-    return store.read("logo_delivery").orderBy("domain")
+    store.replace(propagation.attribute_delivery(_corrections(i, "logo_url"), propagation.LOGO), "logo_delivery")
+    out = store.read("logo_delivery")
+    return out.orderBy(*out.columns)
 
 
 def naics_delivery_drop_blank(spark: SparkSession, source_dir: str) -> DataFrame:
-    i = _inputs(spark, source_dir)
-    m = _masters(i)
-    qa = propagation.naics_qa(_masters_naics(i, m, drop_blank=True), i.companies, _lookup(i, m), i.company_naics, P)
-    return propagation.attribute_delivery(qa, propagation.NAICS)
+    rows = _corrections(_inputs(spark, source_dir), "naics", drop_blank=True)
+    return propagation.attribute_delivery(rows, propagation.NAICS)
 
 
 def stored_qa_redelivery(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,7 +257,7 @@ def revenue_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_equal_after_rounding(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audit.revenue_equal_after_rounding(_qa(_inputs(spark, source_dir), "revenue"))
+    return audit.revenue_equal_after_rounding(_corrections(_inputs(spark, source_dir), "revenue"))
 
 
 def naics_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -277,15 +287,15 @@ def add_column_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sibling_correction_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audit.sibling_correction_matrix(_all_qa(_inputs(spark, source_dir)))
+    return audit.sibling_correction_matrix(_all_corrections(_inputs(spark, source_dir)))
 
 
 def conflicting_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audit.conflicting_corrections(_all_qa(_inputs(spark, source_dir)))
+    return audit.conflicting_corrections(_all_corrections(_inputs(spark, source_dir)))
 
 
 def corrections_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    qa = _all_qa(_inputs(spark, source_dir))
+    qa = _all_corrections(_inputs(spark, source_dir))
     names = {"employee_count": "employee_count", "revenue": "revenue", "logo_url": "logo", "naics": "naics"}
     deliveries = {names[a]: propagation.attribute_delivery(q, propagation.SPECS[a]) for a, q in qa.items()}
     return audit.corrections_by_country(deliveries)
@@ -294,9 +304,7 @@ def corrections_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
 def domain_consistency_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     i = _inputs(spark, source_dir)
     m = _masters(i)
-    lk = cut_lineage(_lookup(i, m))
-    qa = {a: _qa(i, a, m, lk) for a in ("employee_count", "revenue", "logo_url", "naics")}
-    return audit.domain_consistency_summary(m, _scope(i, m), qa)
+    return audit.domain_consistency_summary(m, _scope(i, m), _all_corrections(i, m))
 
 
 def sibling_pair_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -450,7 +458,7 @@ def table_replace(spark: SparkSession, source_dir: str) -> DataFrame:
     """The logo delivery table written twice with create-or-replace: one copy remains."""
     i = _inputs(spark, source_dir)
     store = _catalog(spark, "table_replace")
-    rows = propagation.attribute_delivery(_qa(i, "logo_url"), propagation.LOGO)
+    rows = propagation.attribute_delivery(_corrections(i, "logo_url"), propagation.LOGO)
     store.replace(rows, "logo_delivery")
     store.replace(rows, "logo_delivery")
     return store.read("logo_delivery")

@@ -29,11 +29,22 @@ def test_several_keys_count_the_union_and_shared_keys_count_fully(spark):
     assert got == [(1, 60, 2), (2, 59, 0), (3, 1, 1)]
 
 
-def test_skew_aware_join_equals_plain_join_with_a_hot_key(spark):
-    from concordia.operators.skew import hot_keys, skew_aware_join
-    # Made-up rows: key 0 holds most of the big side.
-    big = spark.createDataFrame([(0 if i % 5 else i % 7, i) for i in range(300)], "k int, v int")
-    small = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (3, "d")], "k int, w string")
-    assert [r.k for r in hot_keys(big, "k", min_rows=1, max_keys=2).collect()] == [0]
-    got = skew_aware_join(big, small, "k", salt_from=["v"], buckets=5, min_rows=1, max_keys=2)
-    assert rows(got) == rows(big.join(small, "k"))
+def test_pair_join_equals_plain_join_at_any_number_of_salts(spark):
+    from concordia.operators.skew import key_salts, pair_join
+
+    many = spark.createDataFrame([(i % 3 if i < 9 else 0, i) for i in range(60)] + [(None, 99)], "k int, v int")
+    few = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (None, "n")], "k int, w string")
+    for left, right in ((many, few), (few, many)):
+        for pairs, salted in ((1000, []), (10, [0]), (1, [0, 1])):
+            salts = key_salts(left, right, "k", pairs)
+            assert sorted(r.k for r in salts.collect()) == salted
+            assert rows(pair_join(left, right, "k", salts)) == rows(left.join(right, "k"))
+
+
+def test_corrections_do_not_depend_on_the_number_of_salts(spark, golden):
+    from concordia.config import Policy
+    from concordia.operators import election, propagation
+
+    masters = election.elect_masters(golden.companies, golden.hv_contacts, golden.mv_positions).cache()
+    once, spread = (propagation.attribute_corrections(masters, golden.companies, propagation.EMPLOYEE_COUNT, Policy(pairs_per_task=n)) for n in (10**7, 1))
+    assert rows(once) == rows(spread) != []
