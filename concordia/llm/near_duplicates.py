@@ -3,13 +3,16 @@
 Texts with the same shingle set are one class from the start. Each class has a sketch of 128 registers: truncated
 minima of hash values on an exponential scale (Ertl, "SetSketch", 2021). Classes that agree on all registers of a
 band meet in a bucket. A bucket is sorted by further registers, which brings the most alike together, and each
-member is paired with the next few only, so large buckets give few pairs and can be split over tasks. Pairs are
-estimated by maximum likelihood, and those that may reach the limit are confirmed on their full sets: first one
-for each class, then the others that could still join two components.
+member is paired with the next few first. Pairs are estimated by maximum likelihood, and those that may reach the
+limit are confirmed on their full sets: first one for each class, then the others that could still join two components.
+Buckets with more members than that covers and several components are then compared with their most central
+members, such as the original of many edited copies, and at last all their members that are still apart, in blocks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -22,6 +25,7 @@ from concordia.operators.graph import connected_components
 from concordia.session import cut_lineage
 
 REGISTERS, BAND = 128, 4
+REACH, BLOCK = 3, 256  # neighbours that a bucket's member is paired with first; members of a block
 BASE = 1.001  # of the exponential scale; 2^16 steps reach from one shingle to more than any text holds
 FACTORS = np.random.default_rng(7).integers(1, 1 << 31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -91,8 +95,8 @@ def sketches(docs: DataFrame, key: str, column: str, width: int) -> DataFrame:
     return docs.select(F.col(key).cast("long").alias("id"), text_of(column).alias("text")).mapInArrow(run, "id long, n long, mark string, registers binary")
 
 
-def candidates(classes: DataFrame, least: float, reach: int = 3) -> DataFrame:
-    """(a, b, estimate) with a > b: pairs that share a band's registers and may have the similarity `least`."""
+def in_buckets(classes: DataFrame) -> DataFrame:
+    """(band, key, order, id, n): each class once for every band, `key` being the band's registers and `order` the next band's."""
 
     def bands(batches):
         for batch in batches:
@@ -102,34 +106,99 @@ def candidates(classes: DataFrame, least: float, reach: int = 3) -> DataFrame:
             order = np.roll(keys, -1, axis=1)
             yield pa.record_batch([pa.array(np.tile(np.arange(n, dtype=np.int32), len(batch))), pa.array(keys.ravel()), pa.array(order.ravel()), many("id"), many("n")], names=["band", "key", "order", "id", "n"])
 
+    return classes.select("id", "n", "registers").mapInArrow(bands, "band int, key long, order long, id long, n long")
+
+
+def lowest_estimate(least: float) -> float:
+    """The estimate from which a pair may have the similarity `least`: four standard errors below it."""
+    return least - 4 * np.sqrt(least * (1 - least) / REGISTERS)
+
+
+def likely(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """(a, b, estimate) of the pairs (a, b) that may have the similarity `least`."""
+
+    @F.pandas_udf("double")
+    def estimate(x: pd.Series, y: pd.Series, n: pd.Series, m: pd.Series) -> pd.Series:
+        registers = [np.frombuffer(b"".join(s), "<u2").reshape(len(s), REGISTERS) for s in (x, y)]
+        return pd.Series(similarity(*registers, n.to_numpy(float), m.to_numpy(float)))
+
+    side = lambda end: classes.select(F.col("id").alias(end), F.col("n").alias(f"n_{end}"), F.col("registers").alias(f"r_{end}"))
+    told = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", estimate("r_a", "r_b", "n_a", "n_b").alias("estimate"))
+    return told.filter(F.col("estimate") >= lowest_estimate(least))
+
+
+def candidates(classes: DataFrame, least: float) -> DataFrame:
+    """(a, b, estimate) with a > b: neighbours in a bucket that may have the similarity `least`."""
+
     def near(batches):
         held = None
         for batch in batches:
             new = [batch[c].to_numpy() for c in ("band", "key", "id", "n")]
             band, key, id_, n = new if held is None else [np.concatenate(x) for x in zip(held, new)]
             fresh = len(id_) - len(batch)
-            for step in range(1, reach + 1):
+            for step in range(1, REACH + 1):
                 at = np.arange(max(step, fresh), len(id_))
                 to = at - step
                 small, large = np.minimum(n[at], n[to]), np.maximum(n[at], n[to])
                 ok = (band[at] == band[to]) & (key[at] == key[to]) & (small >= least * large)
                 x, y = id_[at[ok]], id_[to[ok]]
                 yield pa.record_batch([pa.array(np.maximum(x, y)), pa.array(np.minimum(x, y))], names=["a", "b"])
-            held = [x[-reach:] for x in (band, key, id_, n)]
+            held = [x[-REACH:] for x in (band, key, id_, n)]
 
-    buckets = classes.select("id", "n", "registers").mapInArrow(bands, "band int, key long, order long, id long, n long")
-    ranged = buckets.repartitionByRange("band", "key", "order").sortWithinPartitions("band", "key", "order", "id")
-    pairs = ranged.mapInArrow(near, "a long, b long").filter("a > b").distinct()
+    ranged = in_buckets(classes).repartitionByRange("band", "key", "order").sortWithinPartitions("band", "key", "order", "id")
+    return likely(ranged.mapInArrow(near, "a long, b long").filter("a > b").distinct(), classes, least)
 
-    @F.pandas_udf("double")
-    def estimate(x: pd.Series, y: pd.Series, n: pd.Series, m: pd.Series) -> pd.Series:
-        registers = [np.frombuffer(b"".join(s), "<u2").reshape(len(s), REGISTERS) for s in (x, y)]
-        return pd.Series(similarity(*registers, n.to_numpy(float), m.to_numpy(float)))
 
-    side = lambda end: classes.select(F.col("id").alias(end), F.col("n").alias(f"n_{end}"), F.col("registers").alias(f"r_{end}"))
-    told = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", estimate("r_a", "r_b", "n_a", "n_b").alias("estimate"))
-    margin = 4 * np.sqrt(least * (1 - least) / REGISTERS)  # four standard errors
-    return told.filter(F.col("estimate") >= least - margin)
+def crowded(classes: DataFrame) -> DataFrame:
+    """(band, key, id, central) of the buckets in which some members are no neighbours. `central` grows with the number
+    of members that a class meets in all its buckets."""
+    members = in_buckets(classes).select("band", "key", "id")
+    sizes = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > REACH + 1)
+    large = cut_lineage(members.join(sizes, ["band", "key"]))
+    return cut_lineage(large.join(large.groupBy("id").agg(F.sum("size").alias("central")), "id").select("band", "key", "id", "central"))
+
+
+def across(members: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """(a, b, estimate) with a > b: all pairs of a bucket's members (band, key, id, component) that are in different
+    components and may have the similarity `least`.
+
+    Members outside the bucket's largest component are dealt into blocks that meet each other and the blocks of that
+    component, whose own members need no comparison.
+    """
+    bucket = ["band", "key"]
+    counted = members.groupBy(*bucket, "component").agg(F.count(F.lit(1)).alias("size"))
+    sizes = counted.groupBy(*bucket).agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.max("size").alias("inner"), F.sum("size").alias("size"))
+    blocks_of = lambda n: F.ceil(n / BLOCK).cast("int")
+    sizes = cut_lineage(sizes.select(*bucket, "main", blocks_of(F.col("inner")).alias("inner"), blocks_of(F.col("size") - F.col("inner")).alias("outer")))
+    outside = F.col("component") != F.col("main")
+    dealt = members.join(sizes, bucket).select(*bucket, "id", "component", outside.alias("outside"), F.pmod(F.xxhash64("id"), F.when(outside, F.col("outer")).otherwise(F.col("inner"))).cast("int").alias("block"))
+    row = F.struct("id", "n", "component", "registers")
+    blocks = cut_lineage(dealt.join(classes.select("id", "n", "registers"), "id").groupBy(*bucket, "outside", "block").agg(F.collect_list(row).alias("rows")))
+    met = sizes.select(*bucket, "inner", "outer", F.explode(F.sequence(F.lit(0), F.col("outer") - 1)).alias("first"))
+    place = lambda side: lambda i: F.struct(F.lit(side).alias("outside"), i.alias("block"))
+    others = F.concat(F.transform(F.sequence("first", F.col("outer") - 1), place(True)), F.transform(F.sequence(F.lit(0), F.col("inner") - 1), place(False)))
+    met = met.select(*bucket, "first", F.explode(others).alias("other")).select(*bucket, "first", "other.*")
+    left = blocks.filter("outside").select(*bucket, F.col("block").alias("first"), F.col("rows").alias("left"))
+    pairs = met.join(left, [*bucket, "first"]).join(blocks, [*bucket, "outside", "block"])
+
+    def compare(batches):
+        for batch in batches:
+            for left, right, same in zip(batch["left"], batch["rows"], batch["same"].to_pylist()):
+                (x, n, c, r), (y, m, d, s) = (
+                    [*(side.values.field(f).to_numpy() for f in ("id", "n", "component")), np.frombuffer(b"".join(side.values.field("registers").to_pylist()), "<u2").reshape(-1, REGISTERS)]
+                    for side in (left, right)
+                )
+                apart = (c[:, None] != d) & (np.minimum(n[:, None], m) >= least * np.maximum(n[:, None], m))
+                i, j = np.nonzero(apart & (x[:, None] > y) if same else apart)
+                for start in range(0, len(i), 1 << 14):
+                    p, q = i[start : start + (1 << 14)], j[start : start + (1 << 14)]
+                    told = similarity(r[p], s[q], n[p].astype(float), m[q].astype(float))
+                    ok = told >= lowest_estimate(least)
+                    a, b = x[p[ok]], y[q[ok]]
+                    yield pa.record_batch([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(told[ok])], names=["a", "b", "estimate"])
+
+    same = F.col("outside") & (F.col("first") == F.col("block"))
+    return pairs.select("left", "rows", same.alias("same")).mapInArrow(compare, "a long, b long, estimate double").groupBy("a", "b").agg(F.max("estimate").alias("estimate"))
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -156,6 +225,47 @@ def roots(parents: DataFrame) -> DataFrame:
             return tree.select("id", "root")
 
 
+def unite(groups: DataFrame, pairs: DataFrame, texts_of: Callable[[DataFrame], DataFrame], width: int, percent: int) -> DataFrame:
+    """groups (id, component) after joining those that a pair (a, b, estimate) links, the likeliest pair of each text first."""
+    pairs = cut_lineage(pairs)
+    best = pairs.groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b"))
+    for chosen in (best, pairs.join(best, ["a", "b"], "left_anti")):
+        end = lambda e, of=groups: of.select(F.col("id").alias(e), F.col("component").alias(f"of_{e}"))
+        apart = cut_lineage(chosen.join(end("a"), "a").join(end("b"), "b").filter("of_a != of_b").select("a", "b"))
+        if apart.isEmpty():
+            continue
+        links = cut_lineage(confirm(apart, texts_of(apart), width, percent).join(end("a"), "a").join(end("b"), "b").select(F.col("of_a").alias("src"), F.col("of_b").alias("dst")).distinct())
+        if not links.isEmpty():
+            merged = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+            groups = cut_lineage(groups.join(merged, "component", "left").select("id", F.coalesce("joined", "component").alias("component")))
+    return groups
+
+
+def complete(groups: DataFrame, classes: DataFrame, texts_of: Callable[[DataFrame], DataFrame], width: int, percent: int) -> DataFrame:
+    """groups (id, component) after comparing all members of each bucket that are in different components.
+
+    As long as it halves what is open, each open bucket's most central member is compared with the others, which joins
+    the copies of one original at a cost that grows with their number only. Then the rest is compared pair by pair.
+    """
+    members, tried, before = crowded(classes), None, None
+    while True:
+        placed = members.join(groups, "id")
+        fresh = placed if tried is None else placed.join(tried, "id", "left_anti")
+        several = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("band", "key")
+        left = cut_lineage(placed.join(several, ["band", "key"]))
+        size = left.count()
+        if not size:
+            return groups
+        if before is not None and size > before / 2:
+            return unite(groups, across(left, classes, percent / 100), texts_of, width, percent)
+        centres = cut_lineage(fresh.join(several, ["band", "key"], "left_semi").groupBy("band", "key").agg(F.max_by(F.struct("id", "component"), F.struct("central", "id")).alias("centre")))
+        met = left.join(centres, ["band", "key"]).filter(F.col("component") != F.col("centre.component"))
+        pairs = met.select(F.greatest("id", "centre.id").alias("a"), F.least("id", "centre.id").alias("b")).distinct()
+        groups = unite(groups, likely(pairs, classes, percent / 100), texts_of, width, percent)
+        used = centres.select("centre.id").distinct()
+        tried, before = cut_lineage(used if tried is None else tried.unionByName(used)), size
+
+
 def components(docs: DataFrame, key: str, column: str = "text", width: int = 4, percent: int = 80) -> DataFrame:
     """(key, n_shingles, component_id, kept) for every row of docs.
 
@@ -166,10 +276,14 @@ def components(docs: DataFrame, key: str, column: str = "text", width: int = 4,
     own = cut_lineage(sketches(docs, key, column, width))
     classes = cut_lineage(own.filter("mark is not null and id is not null").groupBy("mark").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("registers").alias("registers")))
     pairs = cut_lineage(candidates(classes, percent / 100))
-    ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    texts = docs.select(F.col(key).cast("long").alias("id"), text_of(column).alias("text"))
-    texts = texts.filter(possibly_in(ids)(F.col("id"))).join(ids, "id", "left_semi")
-    texts = cut_lineage(texts.dropDuplicates(["id"]))
+
+    def texts_of(pairs: DataFrame) -> DataFrame:
+        ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        texts = docs.select(F.col(key).cast("long").alias("id"), text_of(column).alias("text"))
+        texts = texts.filter(possibly_in(ids)(F.col("id"))).join(ids, "id", "left_semi")
+        return cut_lineage(texts.dropDuplicates(["id"]))
+
+    texts = texts_of(pairs)
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b"))
     first = roots(confirm(best, texts, width, percent))
     ends = lambda end: first.select(F.col("id").alias(end), F.col("root").alias(f"root_{end}"))
@@ -178,8 +292,10 @@ def components(docs: DataFrame, key: str, column: str = "text", width: int = 4,
     more = cut_lineage(confirm(apart, texts, width, percent))
     links = more.join(ends("a"), "a", "left").join(ends("b"), "b", "left").select(F.coalesce("root_a", "a").alias("src"), F.coalesce("root_b", "b").alias("dst"))
     merged = connected_components(links).select(F.col("node").alias("root"), "component")
-    rooted = classes.select("mark", "id").join(first, "id", "left").select("mark", F.coalesce("root", "id").alias("root"))
-    placed = cut_lineage(rooted.join(merged, "root", "left").select("mark", F.coalesce("component", "root").alias("component")))
+    rooted = classes.select("id").join(first, "id", "left").select("id", F.coalesce("root", "id").alias("root"))
+    groups = cut_lineage(rooted.join(merged, "root", "left").select("id", F.coalesce("component", "root").alias("component")))
+    groups = complete(groups, classes, texts_of, width, percent)
+    placed = cut_lineage(classes.select("mark", "id").join(groups, "id").select("mark", "component"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return own.join(placed, "mark", "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept")

@@ -89,6 +89,31 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), root[i], root[i] == i) for i in range(len(texts))}
 
 
+def test_copies_edited_apart_join_their_original(spark):
+    original = rich_prose(7, 300).split()
+    texts = [" ".join(original)]
+    for copy in range(2000):
+        own = list(original)
+        for at in random.Random(copy).sample(range(5, 295, 10), 7):
+            own[at] = f"edit{copy}x{at}"
+        texts.append(" ".join(own))
+    docs = spark.createDataFrame([(len(texts) - i, t) for i, t in enumerate(texts)], TEXTS)
+    got = near_duplicates.components(docs, "id").collect()
+    assert len(got) == 2001 and {r.component_id for r in got} == {1} and [r.id for r in got if r.kept] == [1]
+
+
+@pytest.mark.parametrize("main", [0, 30])
+def test_all_members_of_a_bucket_in_different_components_are_compared(spark, main):
+    sets = [np.random.default_rng(i // 2).integers(0, 1 << 63, 400, dtype=np.uint64) for i in range(600)]
+    shared = np.random.default_rng(9999).integers(0, 1 << 63, 200, dtype=np.uint64)
+    sets = [np.concatenate([s, shared]) for s in sets]
+    rows = [(i, len(s), r.tobytes()) for i, (s, r) in enumerate(zip(sets, near_duplicates.sketch(sets)))]
+    classes = spark.createDataFrame(rows, "id long, n long, registers binary")
+    members = spark.createDataFrame([(0, 0, i, 0 if i < main else i) for i in range(600)], "band int, key long, id long, component long")
+    got = {(r.a, r.b) for r in near_duplicates.across(members, classes, 0.8).collect()}
+    assert got == {(i + 1, i) for i in range(main, 600, 2)}
+
+
 def test_search_equals_brute_force(spark):
     vectors = np.random.default_rng(1).normal(size=(300, 12)).round(2)
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(300, vectors[7].tolist()), (301, None), (302, [1.0, None]), (303, [float("nan")])]
