@@ -21,8 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, and all others."""
-    copies = cut_lineage(near_duplicates.components(docs, "doc_id").filter("not kept").select("doc_id"))
+    """One document of each group of near-duplicates, alike in their passages of five words, and all others."""
+    copies = cut_lineage(near_duplicates.components(docs, "doc_id", width=5).filter("not kept").select("doc_id"))
     return without(docs, copies, "doc_id")
 
 

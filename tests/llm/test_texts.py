@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from concordia.llm import decontamination, extraction, mixing, near_duplicates, search, sharding, token_files, tokenization, toxicity, warc
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re", "so", "ti") for b in ("ba", "do", "fe", "gi", "ha", "ju")]
@@ -102,6 +103,14 @@ def test_copies_edited_apart_join_their_original(spark):
     assert len(got) == 2001 and {r.component_id for r in got} == {1} and [r.id for r in got if r.kept] == [1]
 
 
+def test_corpus_keeps_texts_alike_in_four_words_but_not_in_five(spark):
+    words = rich_prose(3, 80).split()
+    edited, copy = list(words), list(words)
+    edited[20] = edited[50] = copy[40] = "changed"  # 0.81 alike in four words, 0.77 in five; the copy 0.90 and 0.88
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate((words, edited, copy))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 1}
+
+
 @pytest.mark.parametrize("main", [0, 30])
 def test_all_members_of_a_bucket_in_different_components_are_compared(spark, main):
     sets = [np.random.default_rng(i // 2).integers(0, 1 << 63, 400, dtype=np.uint64) for i in range(600)]
