@@ -25,6 +25,7 @@ AROUND = set(
     "contentinfo complementary".split()
 )
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+HEADINGS, PARAGRAPHS = set("h1 h2 h3 h4 h5 h6".split()), set("p blockquote pre".split())
 STOPS = set("table ul ol dl td th div section article main body".split())  # implied ends reach no further out
 
 
@@ -66,6 +67,7 @@ def blocks_of(page: str) -> list[tuple[Element, str]]:
             share = 1 - min(linked / len(text), 1)
             points, weight = (1 + text.count(",") + min(len(text) / 100, 3)) * share, 1.0
             if owner.tag in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "td", "dd", "dt") and owner.parent:
+                owner.length, owner.linked = owner.length + len(text), owner.linked + min(linked, len(text))
                 owner = owner.parent
             while owner:
                 owner.points, owner.length, owner.linked = owner.points + points * weight, owner.length + len(text), owner.linked + min(linked, len(text))
@@ -119,7 +121,9 @@ def _blocks(node: Element | None):
 def main_text(page: str) -> str:
     """The article: blocks of the best container and of siblings that hold text of the same kind, joined by blank lines.
 
-    An article or main element around the best container counts as the container.
+    An article or main element around the best container counts as the container. Beside any other container, headings
+    and paragraphs, whose points went to their parent, stay by their own text: headings and long paragraphs with few
+    links, short paragraphs if they are sentences without links.
     """
     blocks = blocks_of(page)
     if not blocks:
@@ -133,7 +137,14 @@ def main_text(page: str) -> str:
             owner = owner.parent
     best = max(elements.values(), key=score)
     best = best.within({"article", "main"}) or best
-    chosen = {id(e) for e in elements.values() if e is best or e.parent is best.parent and e.parent and score(e) >= max(10, score(best) / 5)}
+    sentences = {id(owner) for owner, text in blocks if re.search(r"[.!?。！？][\"'”’»)]*$", text)}
+
+    def reads_on(e: Element) -> bool:
+        if best.tag in ("article", "main") or e.tag not in HEADINGS | PARAGRAPHS or not e.length:
+            return False
+        return density(e) < 0.25 if e.tag in HEADINGS or e.length > 80 else not e.linked and id(e) in sentences
+
+    chosen = {id(e) for e in elements.values() if e is best or e.parent is best.parent and e.parent and (score(e) >= max(10, score(best) / 5) or reads_on(e))}
 
     def inside(e: Element | None) -> bool:
         while e and id(e) not in chosen:

@@ -137,6 +137,15 @@ def test_search_equals_brute_force(spark):
     assert set(map(tuple, got)) == want
 
 
+def test_main_text_keeps_headings_and_paragraphs_beside_the_container():
+    body = "".join(f"<p>{prose(i, 40)}, and so on, as told.</p>" for i in range(4))
+    lead, last = prose(8, 30), "That was all."
+    around = "<p><a href=x>All our other stories and offers of this week, in one long list that nobody reads to its end</a></p><p>Page 3</p>"
+    page = f"<body><div><h1>Title</h1><p>{lead}</p><div>{body}</div><p>{last}</p>{around}</div></body>"
+    got = extraction.main_text(page).split("\n\n")
+    assert got[:2] == ["Title", lead] and got[-1] == last and len(got) == 7
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     page = (
         "<title>t</title><nav><a href=x>Home</a></nav><div class='cookie-notice'>We use cookies, yes</div><article><h1>A &amp; B</h1>"
