@@ -52,7 +52,7 @@ def complete(vector: Column) -> Column:
 def top_k(vectors: DataFrame, queries: DataFrame, key: str, column: str, k: int, scale: int = 256, block: int = 4096) -> DataFrame:
     """(query_id, rank, id, score): for each query the k rows with the highest inner products, other ids only.
 
-    Components count as floor(scale * x), so scores are whole numbers and exact. Ties go to the smaller id. Null keys
+    Components count as floor(scale * x), so scores are whole numbers and exact. Ties go to the smaller id. Repeated rows count once. Null keys
     and incomplete vectors take no part; missing components of shorter vectors count as 0. Every block of queries meets
     every shard once, as two binary rows with a key of their own, so no task holds more than one such pair.
     """
@@ -84,7 +84,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, key: str, column: str, k: int,
 
     def packed(rows: DataFrame, size: int) -> DataFrame:
         full = rows.filter(F.col(key).isNotNull() & complete(F.col(column)))
-        full = full.select(F.col(key).cast("long").alias("id"), F.col(column).cast("array<double>").alias("vector"))
+        full = full.select(F.col(key).cast("long").alias("id"), F.col(column).cast("array<double>").alias("vector")).distinct()
         parts = max(1, -(-full.count() // size))
         return cut_lineage(full.repartition(parts).mapInArrow(pack(size), "ids binary, rows binary").withColumn("number", F.monotonically_increasing_id()))
 
@@ -112,4 +112,4 @@ def top_k(vectors: DataFrame, queries: DataFrame, key: str, column: str, k: int,
     right = spread(blocks.withColumnsRenamed({"ids": "query_ids", "rows": "query_rows"}), numbers[0], "block", "shard")
     found = left.join(right, ["shard", "block"]).select("ids", "rows", "query_ids", "query_rows").mapInArrow(search, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id"))
-    return found.distinct().withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+    return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -137,6 +137,13 @@ def test_search_equals_brute_force(spark):
     assert set(map(tuple, got)) == want
 
 
+def test_search_counts_repeated_rows_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(10)]
+    table = spark.createDataFrame(rows + [rows[9]] * 7, "id long, v array<double>")
+    got = search.top_k(table, spark.createDataFrame([rows[1]] * 2, table.schema), "id", "v", 5).collect()
+    assert sorted((r.rank, r.id) for r in got) == [(1, 9), (2, 8), (3, 7), (4, 6), (5, 5)]
+
+
 def test_main_text_keeps_headings_and_paragraphs_beside_the_container():
     body = "".join(f"<p>{prose(i, 40)}, and so on, as told.</p>" for i in range(4))
     lead, last = prose(8, 30), "That was all."
