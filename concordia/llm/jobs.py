@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concordia.llm import decontamination, extraction, mixing, near_duplicates, search, sharding, token_files, tokenization, toxicity, warc
+from concordia.llm import decontamination, extraction, languages, mixing, near_duplicates, search, sharding, token_files, tokenization, toxicity, warc
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -115,3 +115,10 @@ def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log10 probability of every document under a model learned from six sevenths of the ids."""
     scored = mixing.score(table(spark, source_dir, "documents"), "doc_id", ~held_out(7, 2))
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learned from the languages given for two thirds of the ids."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    network = languages.fit(docs.filter(~held_out(3, 1)), "text", "lang")
+    return languages.predict(docs.select("doc_id", "text"), network).select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")
