@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concordia.config import DEFAULT_POLICY, Policy
-from concordia.functions.expressions import revenue_problem, revenue_value, scale_revenue, is_blank
+from concordia.functions.expressions import is_blank, is_live, revenue_problem, revenue_value, scale_revenue
+from concordia.session import cut_lineage
 
 QA_NEW_VALUE = {
     "employee_count": "new_employee_count",
@@ -28,7 +31,7 @@ def duplicate_master_audit(masters: DataFrame, policy: Policy = DEFAULT_POLICY,
     """
     ignore = {c.lower() for c in policy.audit_ignore}
     kept = [c for c in masters.columns if c.lower() not in ignore]
-    flagged = (
+    flagged = cut_lineage(
         masters.select(*kept).distinct()
         .filter(F.col("primary_domain").isNotNull())
         .groupBy("primary_domain").count()
@@ -98,10 +101,9 @@ def orphan_references(companies: DataFrame, tables: dict[str, DataFrame]) -> Dat
     ids = companies.select("company_id").filter(F.col("company_id").isNotNull()).distinct()
     parts = []
     for name, df in tables.items():
-        orphans = df.select("company_id").join(ids, "company_id", "left_anti")
+        orphans = df.groupBy("company_id").agg(F.count(F.lit(1)).alias("n")).join(ids, "company_id", "left_anti")
         parts.append(orphans.agg(
-            F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-            F.count_distinct("company_id").cast("bigint").alias("n_ids"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"), F.count("company_id").cast("bigint").alias("n_ids"),
         ).select(F.lit(name).alias("table_name"), "n_rows", "n_ids"))
     out = parts[0]
     for p in parts[1:]:
@@ -114,10 +116,9 @@ def unmatched_contact_domains(companies: DataFrame, hv_contacts: DataFrame) -> D
     domains = companies.select(F.col("primary_domain").alias("domain")).filter(F.col("domain").isNotNull()).distinct()
     return (
         hv_contacts.filter(F.col("domain").isNotNull())
-        .select("domain", "contactid")
+        .groupBy("domain", "contactid").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("domain").agg(F.sum("n").cast("bigint").alias("n_rows"), F.count("contactid").cast("bigint").alias("n_contacts"))
         .join(domains, "domain", "left_anti")
-        .groupBy("domain")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"), F.count_distinct("contactid").cast("bigint").alias("n_contacts"))
     )
 
 
@@ -186,20 +187,56 @@ def corrections_by_country(deliveries: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def sibling_pair_fanout(pairs: DataFrame, top: int = 100) -> DataFrame:
-    """The `top` domains with the most master-sibling pairs (a top-k report)."""
+def sibling_pair_fanout(masters: DataFrame, companies: DataFrame, top: int = 100, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The `top` domains with the most master-sibling pairs (a top-k report), counted without building a pair.
+
+    A domain's pairs are all its masters times all its live records, less those of one country and those of one id, plus those
+    of both. Masters and records without any partner are then told apart in the `top` domains only.
+    """
+    domain, country, company = "primary_domain", "company_country", "company_id"
+    placed = lambda df, m, s: df.filter(F.col(domain).isNotNull() & F.col(country).isNotNull()).select(
+        domain, country, company, F.lit(m).alias("m"), F.lit(s).alias("s"))
+    rows = placed(masters, 1, 0).unionByName(placed(companies.filter(is_live("company_status", policy)), 0, 1))
+    cells = cut_lineage(rows.groupBy(domain, country, company).agg(F.max("m").alias("m"), F.max("s").alias("s")))
+
+    def sums(by: list[str], name: str) -> DataFrame:
+        return cells.groupBy(*by).agg(F.sum("m").alias(f"m_{name}"), F.sum("s").alias(f"s_{name}"), F.sum(F.col("m") * F.col("s")).alias(f"both_{name}"))
+
+    def shared(by: list[str], name: str) -> DataFrame:
+        return sums(by, name).groupBy(domain).agg(F.sum(F.col(f"m_{name}") * F.col(f"s_{name}")).alias(f"in_{name}"))
+
+    counted = sums([domain], "all").filter("m_all > 0 and s_all > 0").join(shared([domain, country], "country"), domain).join(shared([domain, company], "id"), domain)
+    counted = counted.withColumn("n_pairs", F.expr("m_all * s_all - in_country - in_id + both_all")).filter("n_pairs > 0")
+    first = cut_lineage(counted.orderBy(F.col("n_pairs").desc(), domain).limit(top).select(domain, "n_pairs", "m_all", "s_all"))
+    few = F.broadcast(first)  # `top` rows
+    own = cells.join(few, domain)
+    own = own.join(sums([domain, country], "country").join(F.broadcast(first.select(domain)), domain), [domain, country])
+    own = own.join(sums([domain, company], "id").join(F.broadcast(first.select(domain)), domain), [domain, company])
+    paired = lambda side, other: F.count_distinct(F.when(F.expr(f"{side} = 1 and {other}_all - {other}_country - {other}_id + {other} > 0"), F.col(company)))
     return (
-        pairs.groupBy("primary_domain")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("n_pairs"),
-            F.count_distinct("master_company_id").cast("bigint").alias("n_masters"),
-            F.count_distinct("company_id").cast("bigint").alias("n_siblings"),
-        )
-        .orderBy(F.col("n_pairs").desc(), F.col("primary_domain").asc())
-        .limit(top)
+        own.groupBy(domain, "n_pairs").agg(paired("m", "s").alias("n_masters"), paired("s", "m").alias("n_siblings"))
+        .select(domain, F.col("n_pairs").cast("bigint"), "n_masters", "n_siblings")
+        .orderBy(F.col("n_pairs").desc(), domain)
     )
 
 
+def delivery_changes(current: dict[str, DataFrame], previous: dict[str, DataFrame]) -> DataFrame:
+    """Every distinct delivered row of two quarters as 'new', 'repeated' or 'withdrawn', from one grouped pass over both.
+
+    Each argument maps an attribute to its ingestion rows: domain, countryCode, name, status and the value, compared as text.
+    """
+    parts = []
+    for quarter, deliveries in (("now", current), ("before", previous)):
+        for attribute, rows in deliveries.items():
+            *place, value = rows.columns
+            parts.append(rows.select(F.lit(attribute).alias("attribute"), *place, F.col(value).cast("string").alias("value"), F.lit(quarter).alias("quarter")))
+    rows = reduce(DataFrame.unionByName, parts)
+    keys = [c for c in rows.columns if c != "quarter"]
+    found = rows.groupBy(*keys).agg(F.max(F.col("quarter") == "now").alias("now"), F.max(F.col("quarter") == "before").alias("before"))
+    change = F.when(~F.col("before"), "new").when(~F.col("now"), "withdrawn").otherwise("repeated")
+    return found.select(*keys, change.alias("change"))
+
+
 def domain_consistency_summary(
     masters: DataFrame, scope: DataFrame, qa_by_attribute: dict[str, DataFrame]
 ) -> DataFrame:

@@ -7,7 +7,7 @@ re-exported versions count once and the shuffles carry deduplicated data only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concordia.config import DEFAULT_POLICY, Policy
@@ -18,6 +18,7 @@ from concordia.functions.expressions import (
     is_manager,
 )
 from concordia.operators.skew import salted_join
+from concordia.session import cut_lineage
 
 SCOPE_COLUMNS = ["company_id", "primary_domain", "company_country"]
 
@@ -59,34 +60,27 @@ def count_contacts_by_group(
     `keys` holds `group_cols` plus `primary_domain` and `company_country`; a contact matches a key
     with the same domain and country. A group's count is over the union of its keys' contacts.
 
-    Most groups have one key: they take the per-key count directly, so companies that share a
-    domain and country never copy that key's contacts. Groups with several keys join the contacts
-    of their keys, salted by contact id, and count the union. Returns (group_cols, n, n_mgr) for
-    groups with at least one match.
+    Groups with the same set of keys form a class, which is counted once, so contacts are never copied per
+    company. A class of one key takes that key's count. A class of several joins the contacts of its keys, salted
+    by contact id, and counts the union. Returns (group_cols, n, n_mgr) for groups with at least one match.
     """
-    k = (
-        keys.filter(F.col("primary_domain").isNotNull() & F.col("company_country").isNotNull())
-        .select(*group_cols, "primary_domain", "company_country")
-        .distinct()
-        .withColumn("_n_keys", F.count(F.lit(1)).over(Window.partitionBy(*group_cols)))
-    )
-    single = (
-        k.filter(F.col("_n_keys") == 1)
-        .join(contacts_per_key(contacts), ["primary_domain", "company_country"], "inner")
-        .select(*group_cols, "n", "n_mgr")
-    )
-    multi_keys = k.filter(F.col("_n_keys") > 1).drop("_n_keys")
+    key = ["primary_domain", "company_country"]
+    groups = keys.filter(F.col("primary_domain").isNotNull() & F.col("company_country").isNotNull()).groupBy(*group_cols)
+    groups = groups.agg(F.array_sort(F.collect_set(F.struct(*key))).alias("_keys"))  # the few places of one company
+    groups = cut_lineage(groups.withColumn("_class", F.md5(F.to_json("_keys"))))
+    members = groups.groupBy("_class").agg(F.any_value("_keys").alias("_keys")).select("_class", F.size("_keys").alias("_n_keys"), F.inline("_keys"))
+    single = members.filter("_n_keys = 1").join(contacts_per_key(contacts), key).select("_class", "n", "n_mgr")
     matched = salted_join(
-        contacts, multi_keys, ["primary_domain", "company_country"], "inner",
-        salt_from="contactid", buckets=policy.salt_buckets,
+        contacts, members.filter("_n_keys > 1"), key, "inner", salt_from="contactid", buckets=policy.salt_buckets,
     )
-    multi = (
-        matched.groupBy(*group_cols, "contactid")
+    several = (
+        matched.groupBy("_class", "contactid")
         .agg(F.max("is_mgr").alias("is_mgr"))
-        .groupBy(*group_cols)
+        .groupBy("_class")
         .agg(F.count(F.lit(1)).alias("n"), F.count_if("is_mgr").alias("n_mgr"))
     )
-    return single.unionByName(multi)
+    counts = cut_lineage(single.unionByName(several))
+    return groups.join(counts, "_class").select(*group_cols, "n", "n_mgr")
 
 
 def mv_person_counts(mv_positions: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -118,7 +112,7 @@ def company_scope(companies: DataFrame, masters: DataFrame, policy: Policy = DEF
     return (
         companies.filter(is_live("company_status", policy) & F.col("primary_domain").isNotNull())
         .select(*SCOPE_COLUMNS)
-        .join(master_domains(masters), "primary_domain", "left_semi")
+        .join(cut_lineage(master_domains(masters)), "primary_domain", "left_semi")
         .distinct()
         .select(*SCOPE_COLUMNS)
     )
@@ -188,7 +182,7 @@ def approx_contact_lookup(
     )
     keys = scope.filter(F.col("primary_domain").isNotNull() & F.col("company_country").isNotNull())
     hv = (
-        keys.join(key_sketches, ["primary_domain", "company_country"], "inner")
+        keys.join(cut_lineage(key_sketches), ["primary_domain", "company_country"], "inner")
         .groupBy("company_id")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sk", True)).alias("hvc"))
     )

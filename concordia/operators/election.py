@@ -50,7 +50,8 @@ def exclude_keys(df: DataFrame, other: DataFrame, key: str, null_aware: bool = F
     two facts about `other` are scalar subqueries evaluated once, so no row is joined to a gate.
     """
     keys = other.select(F.col(key).alias(key))
-    anti = df.join(keys.filter(F.col(key).isNotNull()).distinct(), key, "left_anti").select(*df.columns)
+    known = cut_lineage(keys.filter(F.col(key).isNotNull()).distinct())
+    anti = df.join(known, key, "left_anti").select(*df.columns)
     if not null_aware:
         return anti
     stats = keys.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(key).isNull()).alias("n_null"))
@@ -80,23 +81,34 @@ def foreign_active_only_domains(companies: DataFrame, policy: Policy = DEFAULT_P
     )
 
 
+def save_rule_domains(companies: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """`rule_domains`, saved: one pass over the companies serves Rules 2 and 3, and Spark can split a hot domain in
+    joins to a saved table, which it cannot do in joins to an aggregate."""
+    return cut_lineage(rule_domains(companies, policy))
+
+
+def _decided_by(rule: int, companies: DataFrame, rules: DataFrame | None, policy: Policy) -> DataFrame:
+    rules = save_rule_domains(companies, policy) if rules is None else rules
+    return rules.filter(F.col("rule") == rule).select("primary_domain")
+
+
 def master_rule2(
-    companies: DataFrame, decided: DataFrame | None = None, policy: Policy = DEFAULT_POLICY
+    companies: DataFrame, decided: DataFrame | None = None, policy: Policy = DEFAULT_POLICY,
+    rules: DataFrame | None = None,
 ) -> DataFrame:
     """Home-country active rows of undecided domains whose foreign live records are all active.
 
     `decided` holds rows with a `primary_domain` column (for example the saved Rule 1 masters);
-    without it the undecided domains come from the one-aggregate domain classification.
+    without it the undecided domains come from the domain classification, `rules` if it is saved already.
     """
     rows = companies.filter(
         is_home("company_country", policy) & _status(policy.active_status) & F.col("primary_domain").isNotNull()
     )
     if decided is None:
-        rule2 = rule_domains(companies, policy).filter(F.col("rule") == 2).select("primary_domain")
-        rows = rows.join(rule2, "primary_domain", "left_semi")
+        rule2 = _decided_by(2, companies, rules, policy)
     else:
-        rows = rows.join(domains_of(decided), "primary_domain", "left_anti")
-        rows = rows.join(foreign_active_only_domains(companies, policy), "primary_domain", "left_semi")
+        rule2 = cut_lineage(foreign_active_only_domains(companies, policy).join(domains_of(decided), "primary_domain", "left_anti"))
+    rows = rows.join(rule2, "primary_domain", "left_semi")
     return tag_rule(rows.select(*companies.columns), policy.rule_labels[1])
 
 
@@ -105,20 +117,20 @@ def home_live_domains(companies: DataFrame, policy: Policy = DEFAULT_POLICY) ->
 
 
 def rule3_candidates(
-    companies: DataFrame, decided: DataFrame | None = None, policy: Policy = DEFAULT_POLICY
+    companies: DataFrame, decided: DataFrame | None = None, policy: Policy = DEFAULT_POLICY,
+    rules: DataFrame | None = None,
 ) -> DataFrame:
     """Whitelist rows of undecided domains that have no home-country live record.
 
     `decided` holds the rows decided so far (Rules 1 and 2); without it the domains come from the
-    one-aggregate domain classification.
+    domain classification, `rules` if it is saved already.
     """
     rows = companies.filter(_status(policy.whitelist_status) & F.col("primary_domain").isNotNull())
     if decided is None:
-        rule3 = rule_domains(companies, policy).filter(F.col("rule") == 3).select("primary_domain")
-        rows = rows.join(rule3, "primary_domain", "left_semi")
+        rows = rows.join(_decided_by(3, companies, rules, policy), "primary_domain", "left_semi")
     else:
-        rows = rows.join(domains_of(decided), "primary_domain", "left_anti")
-        rows = rows.join(home_live_domains(companies, policy), "primary_domain", "left_anti")
+        taken = cut_lineage(domains_of(decided).unionByName(home_live_domains(companies, policy)))
+        rows = rows.join(taken, "primary_domain", "left_anti")
     return rows.select(*companies.columns)
 
 
@@ -197,25 +209,15 @@ def rule_domains(companies: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
 def elect_masters(
     companies: DataFrame, hv_contacts: DataFrame, mv_positions: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The three-rule cascade as one lazy plan: Rule 1, Rule 2 and Rule 3 rows, repeats kept.
+    """The three-rule cascade: Rule 1, Rule 2 and Rule 3 rows, repeats kept.
 
     Equal to applying the rules in order (`master_rule2` and `rule3_candidates` with the domains
     decided so far), but the decided domains come from a single aggregate of `companies`.
     """
     r1 = master_rule1(companies, policy)
-    rules = rule_domains(companies, policy)
-    r2 = tag_rule(
-        companies.filter(is_home("company_country", policy) & _status(policy.active_status)
-                         & F.col("primary_domain").isNotNull())
-        .join(rules.filter(F.col("rule") == 2).select("primary_domain"), "primary_domain", "left_semi")
-        .select(*companies.columns),
-        policy.rule_labels[1],
-    )
-    cands = (
-        companies.filter(_status(policy.whitelist_status) & F.col("primary_domain").isNotNull())
-        .join(rules.filter(F.col("rule") == 3).select("primary_domain"), "primary_domain", "left_semi")
-        .select(*companies.columns)
-    )
+    rules = save_rule_domains(companies, policy)
+    r2 = master_rule2(companies, None, policy, rules)
+    cands = rule3_candidates(companies, None, policy, rules)
     r3 = master_rule3(companies, candidate_scores(cands, hv_contacts, mv_positions, policy), policy)
     return r1.unionByName(r2).unionByName(r3)
 

@@ -49,14 +49,15 @@ def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # Saved before it is joined, so that Spark can split the edges of a hub.
+    m = checkpoint_round(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     out = both.filter(F.col("v") > F.col("u")).join(m, "u", "inner")
     return _normalise(out.select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
-    m = e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
+    m = checkpoint_round(e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m")))
     leaves = e.join(m.withColumnRenamed("u", "hi"), "hi", "inner").select(F.col("lo").alias("a"), F.col("m").alias("b"))
     centres = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return _normalise(leaves.unionByName(centres))
@@ -93,7 +94,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 def corporate_families(companies: DataFrame, relations: DataFrame) -> DataFrame:
     """Every domain in an edge with its family (smallest domain of its component) and family size."""
     cc = connected_components(domain_edges(companies, relations))
-    sizes = cc.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("family_size"))
+    sizes = checkpoint_round(cc.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("family_size")))
     return cc.join(sizes, "component", "inner").select(
         F.col("node").alias("domain"), F.col("component").alias("family"), "family_size"
     )

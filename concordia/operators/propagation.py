@@ -28,6 +28,7 @@ from concordia.functions.expressions import (
 )
 from concordia.operators.contacts import lookup_counts_by_company
 from concordia.operators.skew import key_salts, pair_join
+from concordia.session import cut_lineage
 
 ValueFn = Callable[[DataFrame, Policy], Column]
 
@@ -107,12 +108,17 @@ def _live_records(companies: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _pair_join(siblings: DataFrame, masters: DataFrame, companies: DataFrame, policy: Policy) -> DataFrame:
+def pair_salts(masters: DataFrame, companies: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Over how many tasks the pairs of each domain are spread. One table serves all attributes of the same masters."""
+    return key_salts(_live_records(companies, policy), masters, "primary_domain", policy.pairs_per_task)
+
+
+def _pair_join(siblings: DataFrame, masters: DataFrame, companies: DataFrame, policy: Policy, salts: DataFrame | None = None) -> DataFrame:
     """Siblings joined to the masters of their domain, each domain spread by the number of its pairs.
 
     Siblings are counted on the company rows alone, so that what was joined to them is not computed twice.
     """
-    salts = key_salts(_live_records(companies, policy), masters, "primary_domain", policy.pairs_per_task)
+    salts = pair_salts(masters, companies, policy) if salts is None else salts
     return pair_join(siblings, masters, "primary_domain", salts)
 
 
@@ -189,15 +195,17 @@ def attribute_corrections(
     spec: AttributeSpec,
     policy: Policy = DEFAULT_POLICY,
     sibling_values: DataFrame | None = None,
+    salts: DataFrame | None = None,
 ) -> DataFrame:
     """Corrections of one attribute: the sibling's identity and old value, the master's identity and new
     value, and the master's rule; one row per distinct tuple.
 
-    `sibling_values` supplies per-company sibling values (company_id, naics) for code lists.
+    `sibling_values` supplies per-company sibling values (company_id, naics) for code lists, `salts` the result of
+    `pair_salts` if there is one.
     """
     m = _master_side(masters, spec, policy)
     s = _sibling_side(companies, spec, policy, sibling_values)
-    pairs = _pair_join(s, m, companies, policy).filter(
+    pairs = _pair_join(s, m, companies, policy, salts).filter(
         (F.col("company_country") != F.col("master_company_country"))
         & (F.col("company_id") != F.col("master_company_id"))
         & spec.differs(F.col("_m_value"), F.col("_s_value"))
@@ -219,9 +227,10 @@ def attribute_qa(
     spec: AttributeSpec,
     policy: Policy = DEFAULT_POLICY,
     sibling_values: DataFrame | None = None,
+    salts: DataFrame | None = None,
 ) -> DataFrame:
     """QA rows of one attribute: its corrections with the sibling's contact counts."""
-    qa = attribute_corrections(masters, companies, spec, policy, sibling_values)
+    qa = attribute_corrections(masters, companies, spec, policy, sibling_values, salts)
     qa = qa.join(lookup_counts_by_company(lookup), "company_id", spec.lookup_join)
     return qa.select(
         "company_id", "primary_domain", "company_country", spec.old_column, "company_status", "primary_name",
@@ -231,6 +240,31 @@ def attribute_qa(
     )
 
 
+def distinct_delivery(
+    masters: DataFrame, companies: DataFrame, spec: AttributeSpec, policy: Policy = DEFAULT_POLICY,
+    sibling_values: DataFrame | None = None,
+) -> DataFrame:
+    """The distinct ingestion rows of one attribute, without pairing every master with every sibling.
+
+    Masters are first reduced to one row per domain, country and value with their smallest and largest id: a sibling has
+    another id than some of them unless both equal its own.
+    """
+    m = cut_lineage(
+        _master_side(masters, spec, policy).groupBy("primary_domain", "master_company_country", "_m_value")
+        .agg(F.min("master_company_id").alias("_first_id"), F.max("master_company_id").alias("_last_id"))
+    )
+    s = _sibling_side(companies, spec, policy, sibling_values)
+    found = _pair_join(s, m, companies, policy).filter(
+        (F.col("company_country") != F.col("master_company_country"))
+        & ((F.col("company_id") != F.col("_first_id")) | (F.col("company_id") != F.col("_last_id")))
+        & spec.differs(F.col("_m_value"), F.col("_s_value"))
+    )
+    return found.select(
+        F.col("primary_domain").alias("domain"), F.col("company_country").alias("countryCode"), F.col("primary_name").alias("name"),
+        F.col("company_status").alias("status"), spec.output(F.col("_m_value"), policy).alias(spec.delivery_column),
+    ).distinct()
+
+
 def attribute_delivery(qa: DataFrame, spec: AttributeSpec) -> DataFrame:
     """Ingestion file of one attribute from its QA rows or corrections: domain, countryCode, name, status and the new value."""
     out = qa.select(

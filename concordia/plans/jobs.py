@@ -7,11 +7,14 @@ folder and return what they read back, so the result reflects what was really st
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordia.config import DEFAULT_POLICY
-from concordia.operators import audit, contacts, election, graph, propagation, relationships
+from concordia.operators import audit, contacts, election, graph, harmonize, propagation, relationships
 from concordia.plans import pipeline
 from concordia.plans.tables import CatalogStore, PathStore, TableExistsError
 from concordia.session import configure, cut_lineage, fresh_location
@@ -53,7 +56,7 @@ def _qa(i: Inputs, attr: str, masters: DataFrame | None = None, lookup: DataFram
     return propagation.attribute_qa(m, i.companies, lk, propagation.SPECS[attr], P)
 
 
-def _corrections(i: Inputs, attr: str, masters: DataFrame | None = None, drop_blank: bool = False) -> DataFrame:
+def _corrections(i: Inputs, attr: str, masters: DataFrame | None = None) -> DataFrame:
     """The QA rows without contact counts, for jobs that return none: contacts are read for the election only.
 
     Every corrected record is live and in a master's domain, so the lookup would hold them all.
@@ -62,7 +65,19 @@ def _corrections(i: Inputs, attr: str, masters: DataFrame | None = None, drop_bl
     if attr != "naics":
         return propagation.attribute_corrections(m, i.companies, propagation.SPECS[attr], P)
     codes = propagation.sibling_code_lists(i.company_naics, P)
-    return propagation.attribute_corrections(_masters_naics(i, m, drop_blank), i.companies, propagation.NAICS, P, codes)
+    return propagation.attribute_corrections(_masters_naics(i, m), i.companies, propagation.NAICS, P, codes)
+
+
+def _distinct_deliveries(i: Inputs, attributes: list[str], drop_blank: bool = False) -> dict[str, DataFrame]:
+    """The distinct ingestion rows by attribute, found without master-sibling pairs."""
+    m = _masters(i)
+    rows = {}
+    for spec in map(propagation.SPECS.get, attributes):
+        codes = spec is propagation.NAICS
+        rows[spec.delivery_column] = propagation.distinct_delivery(
+            _masters_naics(i, m, drop_blank) if codes else m, i.companies, spec, P, propagation.sibling_code_lists(i.company_naics, P) if codes else None
+        )
+    return rows
 
 
 def _all_corrections(i: Inputs, masters: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -232,16 +247,14 @@ def naics_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def logo_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Logo ingestion rows, saved as a table that replaces any earlier one of that name."""
-    i = _inputs(spark, source_dir)
     store = _catalog(spark, "logo_delivery")
-    store.replace(propagation.attribute_delivery(_corrections(i, "logo_url"), propagation.LOGO), "logo_delivery")
+    store.replace(_distinct_deliveries(_inputs(spark, source_dir), ["logo_url"])["logo"], "logo_delivery")
     out = store.read("logo_delivery")
     return out.orderBy(*out.columns)
 
 
 def naics_delivery_drop_blank(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = _corrections(_inputs(spark, source_dir), "naics", drop_blank=True)
-    return propagation.attribute_delivery(rows, propagation.NAICS)
+    return _distinct_deliveries(_inputs(spark, source_dir), ["naics"], drop_blank=True)["naics"]
 
 
 def stored_qa_redelivery(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -308,13 +321,34 @@ def domain_consistency_summary(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def sibling_pair_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audit.sibling_pair_fanout(sibling_pairs(spark, source_dir), top=100)
+    i = _inputs(spark, source_dir)
+    return audit.sibling_pair_fanout(_masters(i), i.companies, top=100, policy=P)
 
 
 def qa_spot_check_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     return audit.sample_domains(_qa(_inputs(spark, source_dir), "employee_count"), fraction, seed)
 
 
+def harmonized_companies_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The company table with the values its masters agree on, saved beside a review table of those they disagree on."""
+    i = _inputs(spark, source_dir)
+    store = _catalog(spark, "harmonized_companies_build")
+    rows = cut_lineage(harmonize.harmonize_companies(i.companies, cut_lineage(_masters_naics(i)), i.company_naics, P))
+    store.create(rows.drop("conflicts"), "companies_harmonized")
+    store.create(harmonize.harmonization_review(rows), "harmonization_review")
+    return store.read("companies_harmonized")
+
+
+def quarterly_delivery_changes(
+    spark: SparkSession, source_dir: str, cutoff: datetime = datetime(2025, 4, 1, tzinfo=timezone.utc)
+) -> DataFrame:
+    """This quarter's ingestion rows against those that the records changed before `cutoff` would have given."""
+    now = _inputs(spark, source_dir)
+    old = lambda df: df.filter(F.col("updated_at").isNull() | (F.col("updated_at") < F.lit(cutoff)))
+    before = replace(now, companies=old(now.companies), hv_contacts=old(now.hv_contacts), mv_positions=old(now.mv_positions))
+    return audit.delivery_changes(*[_distinct_deliveries(i, list(propagation.SPECS)) for i in (now, before)])
+
+
 # Data quality ----------------------------------------------------------------------------------
 
 def revenue_parse_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -456,9 +490,8 @@ def table_append_by_position(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_replace(spark: SparkSession, source_dir: str) -> DataFrame:
     """The logo delivery table written twice with create-or-replace: one copy remains."""
-    i = _inputs(spark, source_dir)
     store = _catalog(spark, "table_replace")
-    rows = propagation.attribute_delivery(_corrections(i, "logo_url"), propagation.LOGO)
+    rows = _distinct_deliveries(_inputs(spark, source_dir), ["logo_url"])["logo"]
     store.replace(rows, "logo_delivery")
     store.replace(rows, "logo_delivery")
     return store.read("logo_delivery")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from concordia.config import DEFAULT_POLICY, Policy
 from concordia.operators import contacts, election, propagation, relationships
 from concordia.plans.tables import CatalogStore, PathStore
 from concordia.session import cut_lineage
-from concordia.sources.inputs import Inputs, check_required_columns
+from concordia.sources.inputs import Inputs, check_required_columns, load_catalog_inputs
 
 STAGES = (
     "masters", "lookup",
@@ -42,16 +43,17 @@ ATTRIBUTE_STAGES = {
 
 def build_masters(store: CatalogStore | PathStore, inputs: Inputs, table: str = "masters",
                   scores_table: str = "rule3_scores", policy: Policy = DEFAULT_POLICY) -> None:
-    """Write the masters table rule by rule, each rule reading the domains saved so far.
+    """Write the masters table rule by rule.
 
-    Rule 1 creates the table (replacing any earlier attempt), Rule 2 is appended from a query that
-    reads the saved table, the Rule 3 scores go to a staging table outside the results, and Rule 3 is
-    appended from it.
+    Rule 1 creates the table (replacing any earlier attempt), Rule 2 is appended, the Rule 3 scores go to a
+    staging table outside the results, and Rule 3 is appended from it. Which domains Rules 2 and 3 decide comes
+    from one pass over the companies.
     """
     c = inputs.companies
+    rules = election.save_rule_domains(c, policy)
     store.replace(election.master_rule1(c, policy), table)
-    store.append(election.master_rule2(c, store.read(table), policy), table)
-    candidates = election.rule3_candidates(c, store.read(table), policy)
+    store.append(election.master_rule2(c, None, policy, rules), table)
+    candidates = election.rule3_candidates(c, None, policy, rules)
     scores = election.candidate_scores(candidates, inputs.hv_contacts, inputs.mv_positions, policy)
     if isinstance(store, CatalogStore):
         store.replace(scores, scores_table)
@@ -115,12 +117,14 @@ class StageLog:
         )
 
 
-def _stage_builders(store: PathStore, inputs: Inputs, policy: Policy, changed_only: bool):
+def _stage_builders(store: CatalogStore | PathStore, inputs: Inputs, policy: Policy, changed_only: bool):
     c = inputs.companies
 
+    salts = []  # of the pair joins: one table for the four attributes
+
     def masters():
-        build_masters(store, inputs, policy=policy)
-        backfill_masters_naics(store, inputs, policy=policy)
+        elected = cut_lineage(election.elect_masters(c, inputs.hv_contacts, inputs.mv_positions, policy))
+        store.replace(propagation.naics_backfill(elected, inputs.company_naics, policy=policy), "masters")
 
     def lookup():
         store.replace(
@@ -131,9 +135,11 @@ def _stage_builders(store: PathStore, inputs: Inputs, policy: Policy, changed_on
     builders = {"masters": masters, "lookup": lookup}
     for attr, spec in ATTRIBUTE_STAGES.items():
         def qa(spec=spec, attr=attr):
+            if not salts:
+                salts.append(propagation.pair_salts(store.read("masters"), c, policy))
             siblings = propagation.sibling_code_lists(inputs.company_naics, policy) if spec is propagation.NAICS else None
             store.replace(
-                propagation.attribute_qa(store.read("masters"), c, store.read("lookup"), spec, policy, siblings),
+                propagation.attribute_qa(store.read("masters"), c, store.read("lookup"), spec, policy, siblings, salts[0]),
                 f"{attr}_qa",
             )
 
@@ -165,7 +171,35 @@ def _stage_builders(store: PathStore, inputs: Inputs, policy: Policy, changed_on
     return builders
 
 
-def stage_counts(store: PathStore, stages: tuple[str, ...] = STAGES) -> DataFrame:
+def run_quarterly_tables(
+    spark: SparkSession, names: dict[str, str], schema: str, run_date: str, policy: Policy = DEFAULT_POLICY,
+    changed_only: bool = False, location: str | None = None,
+) -> DataFrame:
+    """Run the quarterly job on catalog tables and publish every stage as table STAGE_RUNDATE; returns (table_name, n_rows).
+
+    `names` gives the catalog name of each input. A missing table or column stops the run before anything is written. All
+    stages are written under staging names first and only renamed once the last is complete, so a failed run leaves the tables
+    of its date as they were. A rerun replaces the tables of its own date only. `location` is for a schema that is still to be created.
+    """
+    if not re.fullmatch(r"\d{8}", run_date):
+        raise ValueError("the run date must be written as YYYYMMDD")
+    inputs = load_catalog_inputs(spark, names)
+    check_required_columns(inputs.as_dict())
+    staging = CatalogStore(spark, schema, location, prefix=f"staging_{run_date}_")
+    builders = _stage_builders(staging, inputs, policy, changed_only)
+    try:
+        for stage in STAGES:
+            builders[stage]()
+        for stage in STAGES:
+            staging.publish(stage, f"{stage}_{run_date}")
+    finally:
+        for stage in STAGES:
+            staging.drop(stage)
+    published = CatalogStore(spark, schema)
+    return stage_counts(published, tuple(f"{s}_{run_date}" for s in STAGES)).withColumnRenamed("stage", "table_name")
+
+
+def stage_counts(store: CatalogStore | PathStore, stages: tuple[str, ...] = STAGES) -> DataFrame:
     """(stage, n_rows) read back from the written tables."""
     parts = [store.read(s).agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(F.lit(s).alias("stage"), "n_rows")
              for s in stages]

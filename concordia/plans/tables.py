@@ -26,23 +26,28 @@ def _quote(name: str) -> str:
 
 
 class CatalogStore:
-    """Tables of one schema of the session catalog, stored below `location`."""
+    """Tables of one schema of the session catalog, whose names in it begin with `prefix`.
 
-    def __init__(self, spark: SparkSession, database: str, location: str):
+    A schema that does not exist yet is created, below `location` if one is given.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None, prefix: str = ""):
         self.spark = spark
         self.database = database
-        self.location = location.rstrip("/")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{self.location}'")
+        self.prefix = prefix
+        place = f" LOCATION '{location.rstrip('/')}'" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{place}")
+        self.location = spark.catalog.getDatabase(database).locationUri.rstrip("/")
 
     @classmethod
     def fresh(cls, spark: SparkSession, location: str) -> "CatalogStore":
         return cls(spark, f"harmonize_{uuid.uuid4().hex[:10]}", location)
 
     def name(self, table: str) -> str:
-        return f"{self.database}.{table}"
+        return f"{self.database}.{self.prefix}{table}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{table}")
+        return self.spark.catalog.tableExists(self.name(table))
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
@@ -67,6 +72,12 @@ class CatalogStore:
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {_quote(self.name(table))}")
 
+    def publish(self, table: str, name: str) -> None:
+        """Give the table its final name in the schema, in place of any table of that name. No data is copied."""
+        final = _quote(f"{self.database}.{name}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {final}")
+        self.spark.sql(f"ALTER TABLE {_quote(self.name(table))} RENAME TO {final}")
+
     def add_column(self, table: str, column: str, type_name: str) -> None:
         """Widen the saved table with an all-NULL column at the end."""
         self.spark.sql(f"ALTER TABLE {_quote(self.name(table))} ADD COLUMNS (`{column}` {type_name})")
@@ -81,7 +92,7 @@ class CatalogStore:
         repointed to it, since the files being read cannot be overwritten.
         """
         merged = merge_fill_nulls(self.read(table), source, on, column)
-        path = f"{self.location}/{table}__v{uuid.uuid4().hex[:8]}"
+        path = f"{self.location}/{self.prefix}{table}__v{uuid.uuid4().hex[:8]}"
         merged.write.mode("errorifexists").parquet(path)
         self.spark.sql(f"ALTER TABLE {_quote(self.name(table))} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.name(table))

@@ -53,6 +53,18 @@ def load_inputs(spark: SparkSession, source_dir: str) -> Inputs:
     return Inputs(**{name: read_table(spark, source_dir, name) for name in TABLE_NAMES})
 
 
+class MissingTableError(ValueError):
+    """An input is not in the catalog."""
+
+
+def load_catalog_inputs(spark: SparkSession, names: dict[str, str]) -> Inputs:
+    """Open the five inputs by their catalog names, for example {"hv_contacts": "raw.hv_contacts_20250703", ...}."""
+    missing = [f"{name} ({names.get(name)})" for name in TABLE_NAMES if name not in names or not spark.catalog.tableExists(names[name])]
+    if missing:
+        raise MissingTableError(f"input tables are missing: {', '.join(missing)}")
+    return Inputs(**{name: spark.table(names[name]) for name in TABLE_NAMES})
+
+
 def missing_columns(tables: dict[str, DataFrame]) -> list[tuple[str, str]]:
     """(table, column) pairs that are required but absent; names match without regard to case."""
     missing = []
