@@ -7,6 +7,7 @@ folder and return what they read back, so the result reflects what was really st
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime, timezone
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from concordia.config import DEFAULT_POLICY
 from concordia.operators import audit, contacts, election, graph, harmonize, propagation, relationships
 from concordia.plans import pipeline
-from concordia.plans.tables import CatalogStore, PathStore, TableExistsError
+from concordia.plans.tables import CatalogStore, KeyedFolder, TableExistsError
 from concordia.session import configure, cut_lineage, fresh_location
 from concordia.sources.inputs import Inputs, load_inputs, schema_report
 from concordia.streaming import contacts as streams
@@ -278,12 +279,12 @@ def naics_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def naics_backfill_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Saved masters widened with `naics`, then filled by an update-only merge."""
+    """Saved masters with an empty `naics` column, then filled by an update-only merge of the parts that change."""
     i = _inputs(spark, source_dir)
-    store = _catalog(spark, "naics_backfill_merge")
-    store.create(_masters(i), "masters")
-    pipeline.backfill_masters_naics(store, i, policy=P)
-    return store.read("masters")
+    masters = KeyedFolder(spark, fresh_location(spark, "naics_backfill_merge"), "company_id")
+    masters.write(propagation.add_column(_masters(i), "naics", "string"))
+    masters.merge_fill_nulls(propagation.naics_rollup(i.company_naics, False, P), "naics")
+    return masters.read()
 
 
 def naics_merge_ambiguity_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -510,42 +511,32 @@ def table_drop_staging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Streams ---------------------------------------------------------------------------------------
 
-def _stream_setup(spark: SparkSession, source_dir: str, label: str) -> tuple[Inputs, PathStore, str]:
-    i = _inputs(spark, source_dir)
-    location = fresh_location(spark, label)
-    store = PathStore(spark, location)
-    store.replace(_scope(i), "scope")
-    return i, store, location
+def _streamed(spark: SparkSession, source_dir: str, table: str, start: Callable, *key: str) -> str:
+    """Run a stream over one input until it has caught up, compact what it stored, and return the place of its table."""
+    location = fresh_location(spark, f"{table}_stream")
+    schema = getattr(_inputs(spark, source_dir), table).schema
+    rows = streams.file_stream(spark, source_dir.rstrip("/"), f"{table}.parquet", schema)
+    start(rows, f"{location}/table", f"{location}/_checkpoint").awaitTermination()
+    streams.compact(spark, f"{location}/table", *key)
+    return f"{location}/table"
 
 
 def hv_contact_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """hv counts kept current from the contact export read as a stream, run until caught up."""
-    i, store, location = _stream_setup(spark, source_dir, "hv_contact_counts_stream")
-    rows = streams.file_stream(spark, source_dir.rstrip("/"), "hv_contacts.parquet", i.hv_contacts.schema)
-    path = f"{location}/hv_counts"
-    streams.hv_counts_stream(rows, store.read("scope"), path, f"{location}/_checkpoint", P).awaitTermination()
-    return streams.current_state(spark, path, "company_id")
+    """hv counts from the contact export read as a stream; companies are joined to what it stored."""
+    path = _streamed(spark, source_dir, "hv_contacts", streams.contact_places_stream, *streams.PLACE)
+    return streams.hv_counts(spark, path, cut_lineage(_scope(_inputs(spark, source_dir))), P)
 
 
 def mv_contact_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """mv counts kept current from positions read as a stream, run until caught up."""
-    i, store, location = _stream_setup(spark, source_dir, "mv_contact_counts_stream")
-    rows = streams.file_stream(spark, source_dir.rstrip("/"), "mv_positions.parquet", i.mv_positions.schema)
-    path = f"{location}/mv_counts"
-    streams.mv_counts_stream(rows, store.read("scope"), path, f"{location}/_checkpoint", P).awaitTermination()
-    return streams.current_state(spark, path, "company_id")
+    """mv counts from positions read as a stream; companies are joined to what it stored."""
+    path = _streamed(spark, source_dir, "mv_positions", streams.company_people_stream, *streams.PERSON)
+    return streams.mv_counts(spark, path, cut_lineage(_scope(_inputs(spark, source_dir))))
 
 
 def contact_latest_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current version per contact, upserted from the contact export read as a stream."""
-    i = _inputs(spark, source_dir)
-    location = fresh_location(spark, "contact_latest_state")
-    rows = streams.file_stream(spark, source_dir.rstrip("/"), "hv_contacts.parquet", i.hv_contacts.schema)
-    path = f"{location}/contacts_current"
-    streams.latest_contact_stream(rows, path, f"{location}/_checkpoint").awaitTermination()
-    return streams.current_state(spark, path, "contactid").select(
-        "contactid", *streams.CONTACT_VERSION_FIELDS, "updated_at"
-    )
+    """The table of current contact versions, one row per contact, merged from the contact export read as a stream."""
+    path = _streamed(spark, source_dir, "hv_contacts", streams.latest_contact_stream, "contactid")
+    return streams.current_state(spark, path, "contactid").select("contactid", *streams.CONTACT_VERSION_FIELDS, "updated_at")
 
 
 # The whole run ---------------------------------------------------------------------------------

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from concordia.operators.propagation import merge_fill_nulls
@@ -140,3 +141,27 @@ class PathStore:
 
     def merge_fill_nulls(self, table: str, source: DataFrame, on: str, column: str) -> None:
         self.update(merge_fill_nulls(self.read(table), source, on, column), table)
+
+
+class KeyedFolder:
+    """A Parquet table dealt into parts by the hash of a key, so that an update rewrites only the parts that it changes."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, parts: int = 64):
+        self.spark, self.path, self.key = spark, path.rstrip("/"), key
+        self.part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).drop("part")
+
+    def write(self, df: DataFrame) -> None:
+        """Write the rows; parts that hold none of them stay as they are."""
+        dealt = df.withColumn("part", self.part).repartition("part", F.pmod(F.xxhash64(*df.columns), F.lit(4)))
+        dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(self.path)
+
+    def merge_fill_nulls(self, source: DataFrame, column: str) -> None:
+        """Fill NULLs of `column` from the source row with the same key; rows are neither inserted nor deleted."""
+        stored = self.spark.read.parquet(self.path)
+        news = cut_lineage(source.join(stored.filter(F.col(column).isNull()).select(self.key).distinct(), self.key, "left_semi"))
+        touched = F.broadcast(news.filter(F.col(column).isNotNull()).select(self.part.alias("part")).distinct())  # one row per part at most
+        # A query may not overwrite the files it reads, so the new rows are saved first.
+        self.write(cut_lineage(merge_fill_nulls(stored.join(touched, "part", "left_semi").drop("part"), news, self.key, column)))

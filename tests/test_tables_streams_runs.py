@@ -1,5 +1,8 @@
 """Saved tables, streams and the quarterly run, including restarts."""
 
+import uuid
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,9 +10,9 @@ from concordia.config import DEFAULT_POLICY
 from concordia.functions.expressions import normalize_revenue
 from concordia.operators import contacts, election
 from concordia.plans import jobs, pipeline
-from concordia.plans.tables import CatalogStore, PathStore, TableExistsError
+from concordia.plans.tables import CatalogStore, KeyedFolder, PathStore, TableExistsError
 from concordia.session import fresh_location
-from concordia.sources.inputs import MissingColumnError, load_inputs, schema_report
+from concordia.sources.inputs import MissingColumnError, MissingTableError, load_inputs, schema_report
 from concordia.streaming import contacts as streams
 from tests.conftest import data_root
 
@@ -56,19 +59,35 @@ def test_missing_column_stops_before_anything_runs(spark, golden):
         schema_report(tables)
 
 
-def test_stream_restart_gives_same_counts(spark):
-    folder = f"{data_root()}/sf0.001"
-    i = load_inputs(spark, folder)
-    store = PathStore(spark, fresh_location(spark, "s"))
-    m = election.elect_masters(i.companies, i.hv_contacts, i.mv_positions)
-    store.replace(contacts.company_scope(i.companies, m), "scope")
-    src = streams.file_stream(spark, folder, "hv_contacts.parquet", i.hv_contacts.schema)
-    ck, path = f"{store.location}/_checkpoint", f"{store.location}/hv"
-    streams.hv_counts_stream(src, store.read("scope"), path, ck).awaitTermination()
-    first = bag(streams.current_state(spark, path, "company_id"))
-    streams.hv_counts_stream(src, store.read("scope"), path, ck).awaitTermination()
-    assert bag(streams.current_state(spark, path, "company_id")) == first
-    assert first == bag(contacts.hv_contact_counts(store.read("scope"), i.hv_contacts))
+HV = "contactid long, domain string, primaryCountry string, personalCountry string, lvl string, isSuspended string, isDeleted string, updated_at timestamp"
+
+
+def test_counts_follow_late_and_repeated_contacts_over_restarts(spark):
+    """Contacts arrive in three files, with a restart and a compaction between them. All rows are made up."""
+    location = fresh_location(spark, "stream")
+    scope = spark.createDataFrame([(1, "a", "US"), (1, "a", "DE"), (2, "a", "US"), (3, "b", "US")], "company_id long, primary_domain string, company_country string")
+    day = lambda n: datetime(2025, 1, n)
+    row = lambda i, domain, country, n, deleted="0": (i, domain, country, None, "mgr", "0", deleted, day(n))
+    files = [
+        [row(10, "a", "US", 5)],
+        [row(10, "a", "US", 5), row(10, "a", "DE", 2), row(11, "a", "DE", 1), row(12, "a", "US", 1, "1"), row(13, "c", "US", 9)],
+        [row(14, "b", "US", 1), row(11, "a", "US", 3), row(10, "a", "FR", 4)],
+    ]
+    want = [[(1, 1), (2, 1)], [(1, 2), (2, 1)], [(1, 2), (2, 2), (3, 1)]]
+    latest = [{10: ("US", 5)}, {10: ("US", 5), 11: ("DE", 1), 12: ("US", 1), 13: ("US", 9)}, {10: ("US", 5), 11: ("US", 3), 12: ("US", 1), 13: ("US", 9), 14: ("US", 1)}]
+    for at, rows in enumerate(files):
+        spark.createDataFrame(rows, HV).coalesce(1).write.mode("append").parquet(f"{location}/hv.parquet")
+        for start, name in ((streams.contact_places_stream, "places"), (streams.latest_contact_stream, "latest")):
+            source = streams.file_stream(spark, location, "hv.parquet", spark.createDataFrame([], HV).schema)
+            start(source, f"{location}/{name}", f"{location}/_{name}").awaitTermination()
+        assert bag(streams.hv_counts(spark, f"{location}/places", scope)) == want[at]
+        now = streams.current_state(spark, f"{location}/latest", "contactid").collect()
+        assert {r.contactid: (r.primaryCountry, r.updated_at.day) for r in now} == latest[at] and len(now) == len(latest[at])
+        if at == 1:
+            streams.compact(spark, f"{location}/places", *streams.PLACE)
+            streams.compact(spark, f"{location}/latest", "contactid")
+            stored = spark.read.parquet(f"{location}/latest/versions/1")
+            assert stored.count() == stored.select("contactid").distinct().count() == 4
 
 
 def test_latest_change_of_a_key_wins(spark):
@@ -81,6 +100,38 @@ def test_latest_change_of_a_key_wins(spark):
     assert bag(streams.current_state(spark, path, "company_id")) == [(1, 4), (2, 5)]
 
 
+def test_merge_of_one_company_leaves_other_parts_untouched(spark, tmp_path):
+    table = KeyedFolder(spark, str(tmp_path / "masters"), "id", parts=8)
+    table.write(spark.createDataFrame([(i, "old" if i % 2 else None) for i in range(40)], "id long, naics string"))
+    files = lambda: {str(p.relative_to(tmp_path)) for p in tmp_path.rglob("*.parquet") if p.is_file()}
+    before = files()
+    table.merge_fill_nulls(spark.createDataFrame([(4, "new"), (5, "new"), (99, "new")], "id long, naics string"), "naics")
+    assert bag(table.read()) == bag(spark.createDataFrame([(i, "old" if i % 2 else "new" if i == 4 else None) for i in range(40)], "id long, naics string"))
+    assert len({f.split("/")[1] for f in before ^ files()}) == 1
+
+
+def test_run_on_catalog_tables_publishes_dated_tables(spark, golden):
+    inputs, schema = {}, f"quarter_{uuid.uuid4().hex[:8]}"
+    source = CatalogStore(spark, f"raw_{schema}", fresh_location(spark, "raw"))
+    for name, df in golden.as_dict().items():
+        source.create(df, f"{name}_20250703")
+        inputs[name] = source.name(f"{name}_20250703")
+    with pytest.raises(MissingTableError, match="hv_contacts"):
+        pipeline.run_quarterly_tables(spark, inputs | {"hv_contacts": "nowhere.hv_contacts"}, schema, "20250723")
+    assert not spark.catalog.databaseExists(schema)
+    place = fresh_location(spark, schema)
+    counts = dict(map(tuple, pipeline.run_quarterly_tables(spark, inputs, schema, "20250723", location=place).collect()))
+    assert len(counts) == 13 and counts["masters_20250723"] == 6 and counts["lookup_20250723"] == 12
+    assert counts["employee_count_delivery_20250723"] == 5 and counts["relationship_delivery_20250723"] == 2
+    pipeline.run_quarterly_tables(spark, inputs, schema, "20251023")
+    companies = golden.companies.filter("primary_domain <> 'g.example'")
+    source.replace(companies, "companies_20250703")
+    again = dict(map(tuple, pipeline.run_quarterly_tables(spark, inputs, schema, "20250723").collect()))
+    assert again["masters_20250723"] == 4 == spark.table(f"{schema}.masters_20250723").count()
+    assert spark.table(f"{schema}.masters_20251023").count() == 6
+    assert len(CatalogStore(spark, schema).tables()) == 26 and len(source.tables()) == 5
+
+
 def test_interrupted_run_resumes_to_the_same_tables(spark):
     folder = f"{data_root()}/sf0.001"
     i = load_inputs(spark, folder)
