@@ -1,6 +1,8 @@
 """Cleans a text corpus and encodes it: toxic texts, near-duplicates and benchmark passages go, the rest becomes tokens.
 
-Every stage takes the documents that the one before it kept, reads them all, and writes Parquet for the next.
+Every stage takes the documents that the one before it kept, reads them all, and writes Parquet for the next. Null and empty
+texts are never toxic, copies or leaks, and become empty lists of tokens. Rows without an id are kept; repeated rows stay
+together or go together. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -9,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordia.llm import decontamination, near_duplicates, tokenization, toxicity
-from concordia.llm.common import without
 from concordia.llm.jobs import table, tokenizer_path, toxicity_examples
 from concordia.session import cut_lineage, fresh_location
 
@@ -23,13 +24,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, alike in their passages of five words, and all others."""
     copies = cut_lineage(near_duplicates.components(docs, "doc_id", width=5).filter("not kept").select("doc_id"))
-    return without(docs, copies, "doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     leaks = decontamination.find_leaks(docs, table(spark, sf_dir, "benchmark"), "doc_id", "item_id")
-    return without(docs, cut_lineage(leaks.select("doc_id").distinct()), "doc_id")
+    return docs.join(cut_lineage(leaks.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
