@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concordia.llm.common import possibly_in, slices, split_words, text_of
+from concordia.llm.common import slices, small_batches, split_words, text_of
 from concordia.operators.graph import connected_components
 from concordia.session import cut_lineage
 
@@ -84,7 +84,7 @@ def sketches(docs: DataFrame, key: str, column: str, width: int) -> DataFrame:
     """(id, n, mark, registers) of every text; mark stands for the whole shingle set and is null without shingles."""
 
     def run(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 20):
             sets = shingle_sets(batch["text"], width)
             full = [s for s in sets if len(s)]
             rows = iter(sketch(full) if full else [])
@@ -273,6 +273,7 @@ def components(docs: DataFrame, key: str, column: str = "text", width: int = 4,
     the smallest key that links reach, kept marks that text. A text without words is linked with nothing; a row
     without a key has no component and is kept. Repeated rows share a component. Keys are whole numbers.
     """
+    small_batches(docs.sparkSession)
     own = cut_lineage(sketches(docs, key, column, width))
     classes = cut_lineage(own.filter("mark is not null and id is not null").groupBy("mark").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("registers").alias("registers")))
     pairs = cut_lineage(candidates(classes, percent / 100))
@@ -280,8 +281,7 @@ def components(docs: DataFrame, key: str, column: str = "text", width: int = 4,
     def texts_of(pairs: DataFrame) -> DataFrame:
         ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
         texts = docs.select(F.col(key).cast("long").alias("id"), text_of(column).alias("text"))
-        texts = texts.filter(possibly_in(ids)(F.col("id"))).join(ids, "id", "left_semi")
-        return cut_lineage(texts.dropDuplicates(["id"]))
+        return cut_lineage(texts.join(ids, "id", "left_semi").dropDuplicates(["id"]))
 
     texts = texts_of(pairs)
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b"))

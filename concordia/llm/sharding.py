@@ -46,16 +46,15 @@ def assign_shards(rows: DataFrame, key: str, shards: int, buckets: int = 256) ->
     Buckets hash all columns, so rows with one repeated key spread too. Only equal rows share a bucket by
     necessity. An empty table gives an empty result; columns named as the new ones are replaced.
     """
-    placed = cut_lineage(
-        rows.withColumns({
-            "shard": shard_of(F.col(key), shards),
-            "grown_shard": shard_of(F.col(key), shards + 1),
-            "_bucket": F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns if c not in ("shard", "grown_shard", "slot")], F.lit(1)), F.lit(buckets)),
-        })
-    )
-    cell = ["shard", "_bucket"]
+    own = [c for c in rows.columns if c not in ("shard", "grown_shard", "slot")]
+    content = F.struct(*own).alias("row")
+    bucket = F.pmod(F.xxhash64(*own, F.lit(1)), F.lit(buckets))
+    places = [shard_of(F.col(key), shards).alias("shard"), shard_of(F.col(key), shards + 1).alias("grown_shard"), bucket.alias("bucket")]
+    placed = cut_lineage(rows.select(content, *places))
+    cell = ["shard", "bucket"]
     sizes = placed.groupBy(*cell).count()
-    before = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(*cell, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))  # shards x buckets rows at most
-    numbered = placed.withColumn("_row", F.row_number().over(Window.partitionBy(*cell).orderBy(key)) - 1)
-    return numbered.join(F.broadcast(starts), cell).withColumn("slot", F.col("_start") + F.col("_row")).drop("_bucket", "_start", "_row")
+    before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*cell, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))  # shards x buckets rows at most
+    number = F.row_number().over(Window.partitionBy(*cell).orderBy(F.col("row")[key])) - 1
+    numbered = placed.withColumn("number", number).join(F.broadcast(starts), cell)
+    return numbered.select("row.*", "shard", "grown_shard", (F.col("start") + F.col("number")).alias("slot"))

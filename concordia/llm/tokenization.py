@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from concordia.llm.common import Words, frequent, slices, text_of
+from concordia.llm.common import Words, frequent, slices, small_batches, text_of
 from concordia.session import cut_lineage
 
 # The pattern of byte-level BPE: contractions, letters, numbers, other signs, white space.
@@ -105,13 +105,6 @@ class Encoder:
         return table.of(words.codes), np.concatenate([[0], np.cumsum(table.sizes[words.codes])])[words.bounds]
 
 
-def small_batches(spark: SparkSession, rows: int = 2000) -> None:
-    """Lower the rows that Spark hands to Python at once, as texts may be long."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(name)) <= rows:
-        spark.conf.set(name, str(rows))
-
-
 def read_definition(path: str) -> str:
     """The JSON text at `path`, if words can be encoded alone under it: byte-level BPE with its usual pattern."""
     with open(path, encoding="utf-8") as file:

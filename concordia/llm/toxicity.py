@@ -2,12 +2,14 @@
 
 Terms are words and word beginnings that labelled examples tie to the label. Every text is compared with the examples
 through an inverted index in blocks: the largest weight of each term in each block bounds what a block can reach,
-so blocks are opened from the highest bound down until no other can change the nearest examples.
+so blocks are opened from the highest bound down until no other can change the nearest examples. An example with the same
+words as the text has the cosine 1 whatever its terms, and decides alone.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from concordia.llm.tokenization import gather
 
 NEAREST, BLOCK = 15, 64
 BEGINNINGS = (4, 5, 6)
+EMPTY = hashlib.md5(b"").digest()
 SIGNS = ".,;:!?\"'()[]{}<>|*#%&$-_"
 
 
@@ -61,7 +64,8 @@ class Model:
     weights: np.ndarray
     bounds: np.ndarray  # largest weight of each term in each block
     slope: float = 1.0
-    offset: float = 0.0
+    offset: float = -4.0  # without examples nothing is taken for the label
+    copies: dict[bytes, tuple[str, int, float]] = field(default_factory=dict)  # by content: an example, its label and the score
 
     @classmethod
     def build(cls, terms, idf, ids, labels, row, term, count):
@@ -100,6 +104,11 @@ class Model:
         return 1 / (1 + np.exp(-(self.slope * votes + self.offset)))
 
 
+def content(text: pa.StringScalar) -> bytes:
+    """A digest of the text's words in order, whatever their case and spacing."""
+    return hashlib.md5(" ".join((text.as_py() or "").lower().split()).encode()).digest()
+
+
 def vector(row: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
     """The weights divided by the length of their row's vector."""
     return weight / np.sqrt(np.bincount(row, weight**2, n))[row]
@@ -117,7 +126,7 @@ def calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 def fit(docs: DataFrame, labels: DataFrame, key: str, label: str, column: str = "text", most: int = 20_000, terms: int = 4096) -> Model:
     """Learn from at most `most` labelled texts, those with the lowest hash of the key; document frequencies come from
-    all docs. Labels are 0 and 1; null labels and keys are left out. Without examples every score is about one half."""
+    all docs. Labels are 0 and 1; null labels and keys are left out. Without examples every score is near 0."""
     chosen = labels.filter(F.col(key).isNotNull() & F.col(label).isin(0, 1)).select(F.col(key).alias("id"), F.col(label).cast("int").alias("label")).distinct()
     chosen = chosen.orderBy(F.xxhash64("id"), "id", "label").limit(most)
     texts = docs.select(F.col(key).alias("id"), text_of(column).alias("text"))
@@ -151,9 +160,10 @@ def fit(docs: DataFrame, labels: DataFrame, key: str, label: str, column: str =
             row, term, count, _ = term_counts(batch["text"], names)
             cuts = np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)
             lists = [pa.ListArray.from_arrays(pa.array(cuts), pa.array(x)) for x in (term, count)]
-            yield pa.record_batch([batch["id"].cast(pa.string()), batch["label"], *lists], names=["id", "label", "term", "count"])
+            marks = pa.array([content(t) for t in batch["text"]], pa.binary())
+            yield pa.record_batch([batch["id"].cast(pa.string()), batch["label"], *lists, marks], names=["id", "label", "term", "count", "content"])
 
-    examples = sample.mapInArrow(vectors, "id string, label int, term array<long>, count array<long>").toArrow().sort_by([("id", "ascending")]).combine_chunks()
+    examples = sample.mapInArrow(vectors, "id string, label int, term array<long>, count array<long>, content binary").toArrow().sort_by([("id", "ascending")]).combine_chunks()
     sizes = pc.list_value_length(examples["term"]).to_numpy()
     flat = lambda c: examples[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) if len(examples) else np.empty(0, np.int64)
     row = np.repeat(np.arange(len(examples)), sizes)
@@ -163,6 +173,12 @@ def fit(docs: DataFrame, labels: DataFrame, key: str, label: str, column: str =
         own = lambda i: slice(cuts[i], cuts[i + 1])
         votes = np.array([model.vote(*model.nearest(flat_terms[own(i)], weight[own(i)], i)) if sizes[i] else 0.0 for flat_terms in [flat("term")] for i in range(len(examples))])
         model.slope, model.offset = calibrate(votes, model.labels)
+        alike = {}
+        for id_, label, mark in zip(examples["id"].to_pylist(), examples["label"].to_pylist(), examples["content"].to_pylist()):
+            if mark != EMPTY:
+                alike.setdefault(mark, []).append((label, id_))
+        # Examples of the very same text decide alone, with one more that has the label as often as all examples have.
+        model.copies = {m: (max(e)[1], max(e)[0], (sum(label for label, _ in e) + share) / (len(e) + 1)) for m, e in alike.items()}
     return model
 
 
@@ -176,7 +192,12 @@ def judge(texts: pa.Array, model: Model) -> tuple[np.ndarray, list[list[dict]]]:
         found, cosine = model.nearest(term[cuts[i] : cuts[i + 1]], weight[cuts[i] : cuts[i + 1]])
         votes[i] = model.vote(found, cosine)
         evidence[i] = [{"id": model.ids[j], "label": int(model.labels[j]), "cosine": float(c)} for j, c in zip(found, cosine)]
-    return model.score(votes), evidence
+    scores = model.score(votes)
+    for i, text in enumerate(texts if model.copies else []):
+        if same := model.copies.get(content(text)):
+            scores[i] = same[2]
+            evidence[i] = [{"id": same[0], "label": same[1], "cosine": 1.0}, *(e for e in evidence[i] if e["id"] != same[0])][:NEAREST]
+    return scores, evidence
 
 
 def score(docs: DataFrame, model: Model, key: str, column: str = "text") -> DataFrame:

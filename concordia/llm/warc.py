@@ -116,6 +116,8 @@ def write_archives(pages: DataFrame, key: str, url: str, body: str, least: int =
     """
     spark = pages.sparkSession
     folder = fresh_location(spark, "archives")
+    system, root = file_system(folder)
+    system.create_dir(root)  # an empty table leaves an empty folder
     raw = F.coalesce(F.col(body), F.lit("")).cast("binary")
     rows = pages.select(F.col(key).cast("string").alias("id"), F.col(key).alias("key"), F.coalesce(F.col(url), F.lit("")).alias("url"), raw.alias("body"), F.sha1(raw).alias("digest"))
     long = rows.filter(F.octet_length("body") >= least)
