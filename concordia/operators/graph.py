@@ -100,6 +100,14 @@ def corporate_families(companies: DataFrame, relations: DataFrame) -> DataFrame:
     )
 
 
+OWNERSHIP_LABELS = ("parent", "ultimate_parent", "subsidiary")
+
+
+def ownership_families(companies: DataFrame, relations: DataFrame) -> DataFrame:
+    """`corporate_families` over ownership edges only: affiliates, joint ventures and labels spelled otherwise join nothing."""
+    return corporate_families(companies, relations.filter(F.col("relationship").isin(*OWNERSHIP_LABELS)))
+
+
 PARENT_LABELS = ("parent", "ultimate_parent")
 
 

@@ -459,6 +459,11 @@ def corporate_family_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return graph.corporate_families(i.companies, i.company_relations)
 
 
+def corporate_family_groups_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = _inputs(spark, source_dir)
+    return graph.ownership_families(i.companies, i.company_relations)
+
+
 def ultimate_parent_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
     i = _inputs(spark, source_dir)
     return graph.ultimate_parents(i.companies, i.company_relations)

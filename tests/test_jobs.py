@@ -26,7 +26,7 @@ EXTRA_HV = [contact(109, "zz", "DE", None, "mgr", "0", "0")] * 2 + [contact(110,
 def folder(spark):
     inputs = make_inputs(
         spark, case.GOLDEN_COMPANIES + EXTRA_COMPANIES, case.GOLDEN_HV + EXTRA_HV, case.GOLDEN_MV + [(206, 90, "mgr", "siq"), (207, 90, "mgr", "siq")],
-        case.GOLDEN_NAICS + [(91, "1"), (92, "2"), (92, "3")], case.GOLDEN_RELATIONS + [(93, "p.example", "parent", "US")],
+        case.GOLDEN_NAICS + [(91, "1"), (92, "2"), (92, "3")], case.GOLDEN_RELATIONS + [(93, "p.example", "parent", "US"), (8, "p.example", "affiliate", "DE")],
     )
     place = fresh_location(spark, "case")
     for name, df in inputs.as_dict().items():
@@ -131,6 +131,9 @@ EXPECTED = {
         (8, 1),
         (9, 1),
     ],
+    "corporate_family_groups_by_label": [
+        ("a.example", "a.example", 2), ("p.example", "a.example", 2), ("c.example", "c.example", 2), ("q.example", "c.example", 2),
+    ],
     "orphan_references": [
         ("company_naics", 3, 2),
         ("company_relations", 1, 1),
@@ -138,7 +141,7 @@ EXPECTED = {
     ],
     "relationship_gap_summary": [
         ("a.example", "GB", 1, 1),
-        ("c.example", "DE", 0, 1),
+        ("c.example", "DE", 0, 2),
     ],
     "sibling_correction_matrix": [
         (10, "c.example", "FR", True, True, True, True, 1),
