@@ -161,7 +161,7 @@ def candidate_scores(
     )
 
 
-def _rank_key() -> F.Column:
+def rank_key() -> F.Column:
     """Sort key whose minimum is the best candidate: higher scores first, then the smaller id.
 
     `mvc_mgr_plus` deliberately outranks `mvc`.
@@ -177,7 +177,7 @@ def rule3_winners(scores: DataFrame) -> DataFrame:
     """
     return (
         scores.groupBy("primary_domain")
-        .agg(F.min(_rank_key()).alias("best"))
+        .agg(F.min(rank_key()).alias("best"))
         .select("primary_domain", F.col("best.company_id").alias("company_id"))
     )
 
@@ -259,7 +259,7 @@ def masters_literal_not_in(
     scores = candidate_scores(cands, hv_contacts, mv_positions, policy)
     # A NULL domain can only reach Rule 3 when nothing was decided; it then forms its own group.
     winners = (
-        scores.groupBy("primary_domain").agg(F.min(_rank_key()).alias("best"))
+        scores.groupBy("primary_domain").agg(F.min(rank_key()).alias("best"))
         .select(F.col("best.company_id").alias("company_id")).distinct()
     )
     r3 = tag_rule(companies.join(winners, "company_id", "left_semi").select(*companies.columns), policy.rule_labels[2])
@@ -331,7 +331,7 @@ def rule3_tie_report(scores: DataFrame) -> DataFrame:
     The winner and runner-up are two partial min aggregates (the second over rows other than the
     winner), so no domain is sorted in one task.
     """
-    best = scores.groupBy("primary_domain").agg(F.min(_rank_key()).alias("best"), F.count(F.lit(1)).alias("_n"))
+    best = scores.groupBy("primary_domain").agg(F.min(rank_key()).alias("best"), F.count(F.lit(1)).alias("_n"))
     best = best.filter(F.col("_n") >= 2).select(
         "primary_domain",
         F.col("best.company_id").alias("winner_company_id"),
@@ -339,7 +339,7 @@ def rule3_tie_report(scores: DataFrame) -> DataFrame:
     )
     rest = scores.join(best.select("primary_domain", F.col("winner_company_id").alias("company_id")),
                        ["primary_domain", "company_id"], "left_anti")
-    second = rest.groupBy("primary_domain").agg(F.min(_rank_key()).alias("second")).select(
+    second = rest.groupBy("primary_domain").agg(F.min(rank_key()).alias("second")).select(
         "primary_domain",
         F.col("second.company_id").alias("runner_up_company_id"),
         *[(-F.col(f"second.{c}")).alias(f"_r_{c}") for c in SCORE_COLUMNS],

@@ -1,6 +1,6 @@
-"""Corporate structure across domains: families (connected components) and ultimate parents.
+"""Corporate structure across domains: families (connected components), ultimate parents and circles of owners.
 
-Both are iterative DataFrame jobs. Each iteration is a few aggregates and joins; the loop on the
+All are iterative DataFrame jobs. Each iteration is a few aggregates and joins; the loop on the
 driver only decides whether to go on, from one count per iteration, and every iteration's result is
 checkpointed to the shared folder so lineage stays short.
 """
@@ -8,11 +8,12 @@ checkpointed to the shared folder so lineage stays short.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concordia.session import checkpoint_round
+from concordia.session import checkpoint_round, cut_lineage
 
 
 def domain_edges(companies: DataFrame, relations: DataFrame) -> DataFrame:
@@ -180,3 +181,65 @@ def ultimate_parents(companies: DataFrame, relations: DataFrame) -> DataFrame:
         F.when(F.col("_top"), F.col("depth")).cast("bigint").alias("depth"),
         status.alias("status"),
     )
+
+
+def _least_reached(edges: DataFrame) -> DataFrame:
+    """(node, least): the smallest node that each node reaches along the edges (src, dst), itself included.
+
+    Each round looks at the next nodes and at what the smallest node found so far has found itself. With nodes in random order
+    the distance looked at grows by a factor per round, so a long chain takes few rounds.
+    """
+    found = cut_lineage(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("least", F.col("node")))
+    while True:
+        ahead = edges.join(found.withColumnRenamed("node", "dst"), "dst").groupBy(F.col("src").alias("node")).agg(F.min("least").alias("ahead"))
+        beyond = found.select(F.col("node").alias("least"), F.col("least").alias("beyond"))
+        least = F.least("beyond", "ahead")  # a missing one is passed over
+        found = cut_lineage(found.join(beyond, "least").join(ahead, "node", "left").select("node", least.alias("least"), (least != F.col("least")).alias("moved")))
+        if found.filter("moved").isEmpty():
+            return found.select("node", "least")
+
+
+def circles(edges: DataFrame) -> DataFrame:
+    """(node, circle) for the nodes of directed edges (src, dst) that lie on a circle; nodes that reach each other share one.
+
+    Nodes that reach the same smallest node form a class. Those that this node reaches within the class are its circle. The
+    other nodes go on, with the edges that stay within one class in both directions, as no circle holds any other edge.
+    """
+    # A hash in front puts the nodes in random order.
+    key = lambda c: F.concat(F.lpad(F.hex(F.xxhash64(c)), 16, "0"), F.col(c)).alias(c)
+    edges, found = cut_lineage(edges.filter("src != dst").select(key("src"), key("dst")).distinct()), None
+    while not edges.isEmpty():
+        down = _least_reached(edges)
+        ends = lambda of, end: of.withColumnsRenamed({"node": end, **{c: f"{end}_{c}" for c in of.columns if c != "node"}})
+        inner = edges.join(ends(down, "src"), "src").join(ends(down, "dst"), "dst").filter("src_least = dst_least").select("src", "dst", F.col("src_least").alias("root"))
+        inner = cut_lineage(inner)
+        up = _least_reached(inner.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        placed = cut_lineage(up.withColumnRenamed("least", "top").join(down, "node"))
+        solved = placed.filter("top = least").select("node", F.col("least").alias("circle"))
+        found = solved if found is None else found.unionByName(solved)
+        rest = placed.filter("top != least").select("node", "top")
+        edges = cut_lineage(inner.join(ends(rest, "src"), "src").join(ends(rest, "dst"), "dst").filter("src_top = dst_top").select("src", "dst"))
+    if found is None:
+        return edges.select(F.col("src").alias("node"), F.col("dst").alias("circle"))
+    sizes = cut_lineage(found.groupBy("circle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("circle"))
+    return found.join(sizes, "circle", "left_semi").select(F.substring("node", 17, 1 << 30).alias("node"), "circle")
+
+
+def cross_holdings(companies: DataFrame, *relations: DataFrame) -> DataFrame:
+    """The parent links between domains that own one another, directly or over others, with their group and its size.
+
+    Labels and domains compare exactly. `n_companies` counts the companies that name a link in any of the `relations`.
+    """
+    own = companies.filter(F.col("primary_domain") != "").select("company_id", F.col("primary_domain").alias("domain")).distinct()
+    named = reduce(DataFrame.unionByName, [
+        r.filter(F.col("relationship").isin(*PARENT_LABELS) & (F.col("relationship_company_domain") != ""))
+        .select("company_id", F.col("relationship_company_domain").alias("parent_domain"))
+        for r in relations
+    ])
+    links = own.join(named.distinct(), "company_id").filter("domain != parent_domain").groupBy("domain", "parent_domain")
+    links = cut_lineage(links.agg(F.count(F.lit(1)).alias("n_companies")))
+    members = cut_lineage(circles(links.select(F.col("domain").alias("src"), F.col("parent_domain").alias("dst"))))
+    groups = cut_lineage(members.groupBy("circle").agg(F.min("node").alias("holding_group"), F.count(F.lit(1)).alias("group_size")))
+    end = lambda name, circle: members.select(F.col("node").alias(name), F.col("circle").alias(circle))
+    inside = links.join(end("domain", "circle"), "domain").join(end("parent_domain", "other"), "parent_domain").filter("circle = other")
+    return inside.join(groups, "circle").select("domain", "parent_domain", "holding_group", "group_size", "n_companies")

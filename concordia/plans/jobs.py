@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import datetime, timezone
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from concordia.config import DEFAULT_POLICY
 from concordia.operators import audit, contacts, election, graph, harmonize, propagation, relationships
 from concordia.plans import pipeline
+from concordia.plans.history import MasterHistory
 from concordia.plans.tables import CatalogStore, KeyedFolder, TableExistsError
 from concordia.session import configure, cut_lineage, fresh_location
-from concordia.sources.inputs import Inputs, load_inputs, schema_report
+from concordia.sources.inputs import Inputs, load_inputs, read_table, schema_report
 from concordia.streaming import contacts as streams
 
 P = DEFAULT_POLICY
@@ -81,6 +82,12 @@ def _distinct_deliveries(i: Inputs, attributes: list[str], drop_blank: bool = Fa
     return rows
 
 
+def _as_of(i: Inputs, cutoff: datetime) -> Inputs:
+    """The inputs without the companies, contacts and positions that changed at `cutoff` or later."""
+    old = lambda df: df.filter(F.col("updated_at").isNull() | (F.col("updated_at") < F.lit(cutoff)))
+    return replace(i, companies=old(i.companies), hv_contacts=old(i.hv_contacts), mv_positions=old(i.mv_positions))
+
+
 def _all_corrections(i: Inputs, masters: DataFrame | None = None) -> dict[str, DataFrame]:
     m = _masters(i) if masters is None else masters
     return {a: _corrections(i, a, m) for a in ("employee_count", "revenue", "logo_url", "naics")}
@@ -149,6 +156,20 @@ def masters_table_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("masters")
 
 
+RUN_DATES = (date(2024, 10, 1), date(2025, 1, 1), date(2025, 4, 1), date(2025, 7, 1))
+
+
+def master_history_build(spark: SparkSession, source_dir: str, run_dates: tuple[date, ...] = RUN_DATES) -> DataFrame:
+    """The history of masters: each run elects from the records changed before its date (UTC), the last one from all."""
+    i = _inputs(spark, source_dir)
+    history = MasterHistory(spark, fresh_location(spark, "master_history"))
+    *earlier, last = sorted(run_dates)
+    for day in earlier:
+        history.add(_masters(_as_of(i, datetime.combine(day, time(), timezone.utc))), day)
+    history.add(_masters(i), last)
+    return history.read()
+
+
 # Contact counts and audits ---------------------------------------------------------------------
 
 def company_scope(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -340,14 +361,25 @@ def harmonized_companies_build(spark: SparkSession, source_dir: str) -> DataFram
     return store.read("companies_harmonized")
 
 
+def domain_golden_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One saved reference record per mastered domain, from the best of its masters with a usable value."""
+    i = _inputs(spark, source_dir)
+    store = _catalog(spark, "domain_golden_records")
+    store.create(harmonize.reference_records(_masters_naics(i), i.hv_contacts, i.mv_positions, P), "reference_records")
+    return store.read("reference_records")
+
+
+def sibling_value_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = _inputs(spark, source_dir)
+    return harmonize.value_distribution(i.companies, _masters(i), i.company_naics, P)
+
+
 def quarterly_delivery_changes(
     spark: SparkSession, source_dir: str, cutoff: datetime = datetime(2025, 4, 1, tzinfo=timezone.utc)
 ) -> DataFrame:
     """This quarter's ingestion rows against those that the records changed before `cutoff` would have given."""
     now = _inputs(spark, source_dir)
-    old = lambda df: df.filter(F.col("updated_at").isNull() | (F.col("updated_at") < F.lit(cutoff)))
-    before = replace(now, companies=old(now.companies), hv_contacts=old(now.hv_contacts), mv_positions=old(now.mv_positions))
-    return audit.delivery_changes(*[_distinct_deliveries(i, list(propagation.SPECS)) for i in (now, before)])
+    return audit.delivery_changes(*[_distinct_deliveries(i, list(propagation.SPECS)) for i in (now, _as_of(now, cutoff))])
 
 
 # Data quality ----------------------------------------------------------------------------------
@@ -454,6 +486,14 @@ def relationship_delivery_changed(spark: SparkSession, source_dir: str) -> DataF
     return _relationship_delivery(spark, source_dir, changed_only=True)
 
 
+def harmonized_relationships_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The relationship table with the masters' edges added to their siblings, saved as a new table."""
+    i = _inputs(spark, source_dir)
+    store = _catalog(spark, "harmonized_relationships_build")
+    store.create(relationships.harmonize_relationships(_masters(i), i.companies, i.company_relations, P), "relations_harmonized")
+    return store.read("relations_harmonized")
+
+
 def corporate_family_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     i = _inputs(spark, source_dir)
     return graph.corporate_families(i.companies, i.company_relations)
@@ -469,6 +509,12 @@ def ultimate_parent_resolution(spark: SparkSession, source_dir: str) -> DataFram
     return graph.ultimate_parents(i.companies, i.company_relations)
 
 
+def cross_holding_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parent links that form circles, over the relationship table and the ownership filings."""
+    i = _inputs(spark, source_dir)
+    return graph.cross_holdings(i.companies, i.company_relations, read_table(spark, source_dir, "ownership_filings"))
+
+
 # Table operations ------------------------------------------------------------------------------
 
 def table_create_once(spark: SparkSession, source_dir: str) -> DataFrame:
