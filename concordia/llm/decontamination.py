@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concordia.llm.common import slices, split_words, text_of
+from concordia.llm.common import slices, small_batches, split_words, text_of
 from concordia.session import cut_lineage
 
 PASSAGE, STEP = 64, 32
@@ -72,8 +72,8 @@ def latent_space(hits: DataFrame, idf: np.ndarray, size: int, items: np.ndarray)
         def run(batches):
             total = np.zeros((-(-len(basis) // 64) * 64, basis.shape[1]), np.float32)
             for batch in batches:
-                for start in range(0, len(batch), 256):
-                    part = Hits(batch.slice(start, 256))
+                for start in range(0, len(batch), 64):
+                    part = Hits(batch.slice(start, 64))
                     rows = part.passages(weights)
                     cell = part.spans[part.text] + part.position // STEP
                     both = rows.copy()  # a term counts in the passages that start at its stretch and at the one before
@@ -125,6 +125,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str, item_key: str, colum
 
 def _find(docs: DataFrame, items: pa.Table, key: str, column: str, size: int) -> DataFrame:
     spark = docs.sparkSession
+    small_batches(spark)
     texts = docs.select(F.col(key).alias("id"), text_of(column).alias("text"))
     item_words = split_words(items["text"].combine_chunks() if len(items) else pa.array([], pa.string()))
     vocabulary = item_words.vocabulary
@@ -132,7 +133,7 @@ def _find(docs: DataFrame, items: pa.Table, key: str, column: str, size: int) ->
 
     def frequency(batches):
         n, total = np.zeros(len(vocabulary), np.int64), 0
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", 1 << 20):
             words = split_words(batch["text"])
             place = pc.fill_null(pc.index_in(words.vocabulary, vocabulary), -1).to_numpy(zero_copy_only=False)[words.codes]
             pairs = np.unique(words.rows()[place >= 0] * np.int64(max(len(vocabulary), 1)) + place[place >= 0])
@@ -151,7 +152,7 @@ def _find(docs: DataFrame, items: pa.Table, key: str, column: str, size: int) ->
     terms, idf = vocabulary.take(pa.array(rare)), np.log((total + 1) / (spread[rare] + 1)) + 1
 
     def locate(batches):
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", 1 << 20):
             words = split_words(batch["text"])
             place = pc.fill_null(pc.index_in(words.vocabulary, terms), -1).to_numpy(zero_copy_only=False)[words.codes]
             at = np.flatnonzero(place >= 0)
@@ -186,8 +187,8 @@ def _find(docs: DataFrame, items: pa.Table, key: str, column: str, size: int) ->
         weights, queries, _ = shared.value
         lengths = (queries**2).sum(1)
         for batch in batches:
-            for start in range(0, len(batch), 512):
-                rows = batch.slice(start, 512)
+            for start in range(0, len(batch), 64):
+                rows = batch.slice(start, 64)
                 part = Hits(rows)
                 passages = part.passages(weights)
                 near = passages @ queries.T
@@ -201,7 +202,7 @@ def _find(docs: DataFrame, items: pa.Table, key: str, column: str, size: int) ->
 
     def check(batches):
         pieces = shared.value[2]
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 20):
             words = split_words(batch["text"])
             out = []
             for row, (id_, places) in enumerate(zip(batch["id"].to_pylist(), batch["places"].to_pylist())):
