@@ -86,11 +86,12 @@ def frequent(words: DataFrame, most: int) -> DataFrame:
     return words.filter(step >= least) if least is not None else words.limit(0)
 
 
-def small_batches(spark: SparkSession, rows: int = 2000) -> None:
-    """Lower the rows that Spark hands to Python at once, as texts may be long."""
+def small_batches(spark: SparkSession, rows: int = 2000, size: str = "8m") -> None:
+    """Bound the rows and bytes that Spark hands to Python at once, as texts may be long."""
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(name)) <= rows:
         spark.conf.set(name, str(rows))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:

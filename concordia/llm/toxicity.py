@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concordia.llm.common import slices, split_words, text_of
+from concordia.llm.common import slices, small_batches, split_words, text_of
 from concordia.llm.tokenization import gather
 
 NEAREST, BLOCK = 15, 64
@@ -127,13 +127,14 @@ def calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 def fit(docs: DataFrame, labels: DataFrame, key: str, label: str, column: str = "text", most: int = 20_000, terms: int = 4096) -> Model:
     """Learn from at most `most` labelled texts, those with the lowest hash of the key; document frequencies come from
     all docs. Labels are 0 and 1; null labels and keys are left out. Without examples every score is near 0."""
+    small_batches(docs.sparkSession)
     chosen = labels.filter(F.col(key).isNotNull() & F.col(label).isin(0, 1)).select(F.col(key).alias("id"), F.col(label).cast("int").alias("label")).distinct()
     chosen = chosen.orderBy(F.xxhash64("id"), "id", "label").limit(most)
     texts = docs.select(F.col(key).alias("id"), text_of(column).alias("text"))
     sample = texts.join(F.broadcast(chosen), "id")
 
     def tally(batches):
-        for batch in slices(batches, "text", 16 << 20):
+        for batch in slices(batches, "text", 1 << 20):
             row, term, _, names = term_counts(batch["text"])
             marked = batch["label"].to_numpy()[row]
             yield pa.record_batch([names, pa.array(np.bincount(term, minlength=len(names))), pa.array(np.bincount(term, marked, len(names)).astype(np.int64))], names=["term", "n", "marked"])
@@ -147,7 +148,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str, label: str, column: str =
 
     def frequency(batches):
         n, total = np.zeros(len(names), np.int64), 0
-        for batch in slices(batches, "text", 16 << 20):
+        for batch in slices(batches, "text", 1 << 20):
             n += np.bincount(term_counts(batch["text"], names)[1], minlength=len(names))
             total += len(batch)
         yield pa.record_batch([pa.array([*range(len(names)), -1]), pa.array([*n, total])], names=["term", "n"])
@@ -156,7 +157,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str, label: str, column: str =
     idf = np.array([np.log((spread[-1] + 1) / (spread[i] + 1)) + 1 for i in range(len(names))])
 
     def vectors(batches):
-        for batch in slices(batches, "text", 16 << 20):
+        for batch in slices(batches, "text", 1 << 20):
             row, term, count, _ = term_counts(batch["text"], names)
             cuts = np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)
             lists = [pa.ListArray.from_arrays(pa.array(cuts), pa.array(x)) for x in (term, count)]
@@ -205,12 +206,13 @@ def score(docs: DataFrame, model: Model, key: str, column: str = "text") -> Data
 
     Depends on the text alone. Null and empty texts, and those without a marking term, get the score of no likeness.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.col(key).alias("key"), text_of(column).alias("text"))
     near = pa.list_(pa.struct({"id": pa.string(), "label": pa.int32(), "cosine": pa.float64()}))
 
     def run(batches):
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", 1 << 20):
             scores, evidence = judge(batch["text"], shared.value)
             yield pa.record_batch([batch["key"], pa.array(scores), pa.array(evidence, near)], names=["key", "score", "evidence"])
 
@@ -220,10 +222,11 @@ def score(docs: DataFrame, model: Model, key: str, column: str = "text") -> Data
 
 def below(docs: DataFrame, model: Model, limit: float = 0.5, column: str = "text") -> DataFrame:
     """The rows of docs, unchanged, whose text scores below the limit."""
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        for batch in slices(batches, column, 8 << 20):
+        for batch in slices(batches, column, 1 << 20):
             yield batch.filter(pa.array(judge(batch[column], shared.value)[0] < limit))
 
     return docs.mapInArrow(run, docs.schema)
