@@ -140,10 +140,16 @@ def word_table(docs: DataFrame, definition: str, column: str = "text") -> DataFr
     """(word, n, ids): every distinct word of the texts, its count and its ids, encoded once."""
 
     def count(batches):
-        encoder = Encoder(definition)
-        for batch in slices(batches, "text", 8 << 20):
+        encoder, held = Encoder(definition), []
+        merged = lambda: pa.concat_tables(held).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"]).combine_chunks().to_batches()
+        for batch in slices(batches, "text", 1 << 20):
             words = encoder.split(batch["text"])
-            yield pa.record_batch([words.vocabulary, pa.array(np.bincount(words.codes, minlength=len(words.vocabulary)))], names=["word", "n"])
+            held.append(pa.table({"word": words.vocabulary, "n": np.bincount(words.codes, minlength=len(words.vocabulary))}))
+            if len(held) == 8:
+                yield from merged()
+                held = []
+        if held:
+            yield from merged()
 
     def encode(batches):
         encoder = Encoder(definition)
