@@ -20,17 +20,23 @@ def text_of(column: str) -> Column:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that each holds about `limit` bytes of `column`; a longer text stays whole, alone."""
+    """The batches cut so that each holds about `limit` bytes of `column`; a longer text stays whole, alone.
+
+    Memory that Arrow has freed but kept goes back to the system after each part, as several workers share an executor.
+    """
+    free = pa.default_memory_pool().release_unused
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         start = total = 0
         for row, size in enumerate(sizes):
             if total + size > limit and row > start:
                 yield batch.slice(start, row - start)
+                free()
                 start, total = row, 0
             total += int(size)
         if len(sizes) > start:
             yield batch.slice(start)
+            free()
 
 
 class Words(NamedTuple):
