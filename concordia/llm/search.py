@@ -3,6 +3,8 @@
 A shard stores the vectors by dimension, as postings. For a query, each dimension has a bound on what it can add in the
 shard. The dimensions whose bounds together cannot lift a row into the results are not essential: the others are
 traversed for all rows, and these are probed only for rows that can still reach the results.
+
+Each task holds one shard and reads the queries block by block from the shared folder, so neither is copied for the other.
 """
 
 from __future__ import annotations
@@ -10,10 +12,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.dataset as ds
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from concordia.session import cut_lineage
+from concordia.llm.common import file_system, small_batches
+from concordia.session import cut_lineage, fresh_location
 
 SHARD = 8192
 
@@ -54,8 +58,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, key: str, column: str, k: int,
 
     Components count as floor(scale * x), so scores are whole numbers and exact. Ties go to the smaller id. Repeated rows count once. Null keys
     and incomplete vectors take no part; missing components of shorter vectors count as 0. Every block of queries meets
-    every shard once, as two binary rows with a key of their own, so no task holds more than one such pair.
+    every shard once, and no task holds more than one such pair.
     """
+    small_batches(vectors.sparkSession)
 
     def pack(size: int):
         def run(batches):
@@ -86,30 +91,30 @@ def top_k(vectors: DataFrame, queries: DataFrame, key: str, column: str, k: int,
         full = rows.filter(F.col(key).isNotNull() & complete(F.col(column)))
         full = full.select(F.col(key).cast("long").alias("id"), F.col(column).cast("array<double>").alias("vector")).distinct()
         parts = max(1, -(-full.count() // size))
-        return cut_lineage(full.repartition(parts).mapInArrow(pack(size), "ids binary, rows binary").withColumn("number", F.monotonically_increasing_id()))
+        return full.repartition(parts).mapInArrow(pack(size), "ids binary, rows binary")
 
-    shards, blocks = packed(vectors, SHARD), packed(queries, block)
+    shards, folder = cut_lineage(packed(vectors, SHARD)), fresh_location(vectors.sparkSession, "queries")
+    packed(queries, block).write.parquet(folder)
 
     def search(batches):
+        system, path = file_system(folder)
         for batch in batches:
-            for ids, rows, query_ids, query_rows in zip(*(batch[c] for c in ("ids", "rows", "query_ids", "query_rows"))):
-                ids, own = (np.frombuffer(x.as_buffer(), np.int64) for x in (ids, query_ids))
-                table, asked = (np.frombuffer(x.as_buffer(), np.int64).reshape(len(i), -1) for x, i in ((rows, ids), (query_rows, own)))
-                width = min(table.shape[1], asked.shape[1])
-                postings, asked = np.ascontiguousarray(table[:, :width].T.astype(float)), asked[:, :width].astype(float)
+            for ids, rows in zip(batch["ids"], batch["rows"]):
+                ids = np.frombuffer(ids.as_buffer(), np.int64)
+                postings = np.ascontiguousarray(np.frombuffer(rows.as_buffer(), np.int64).reshape(len(ids), -1).T.astype(float))
                 top, low = postings.max(1), postings.min(1)
-                found = [search_shard(postings, top, low, ids, q, i, k) for q, i in zip(asked, own)]
-                sizes = [len(f[0]) for f in found]
-                yield pa.record_batch(
-                    [pa.array(np.repeat(own, sizes)), pa.array(ids[np.concatenate([f[0] for f in found])]), pa.array(np.concatenate([f[1] for f in found]).astype(np.int64))],
-                    names=["query_id", "id", "score"],
-                )
-
-    # Numbers of shards and blocks are small tables; each pair of numbers becomes a key.
-    numbers = [[r["number"] for r in t.select("number").collect()] for t in (shards, blocks)]
-    spread = lambda rows, others, own, other: rows.withColumnRenamed("number", own).withColumn(other, F.explode(F.array(*map(F.lit, others)) if others else F.array().cast("array<long>")))
-    left = spread(shards, numbers[1], "shard", "block")
-    right = spread(blocks.withColumnsRenamed({"ids": "query_ids", "rows": "query_rows"}), numbers[0], "block", "shard")
-    found = left.join(right, ["shard", "block"]).select("ids", "rows", "query_ids", "query_rows").mapInArrow(search, "query_id long, id long, score long")
+                blocks = ds.dataset(path, filesystem=system, format="parquet").to_batches(batch_size=1, batch_readahead=1, fragment_readahead=1)
+                for own, asked in ((b["ids"][0], b["rows"][0]) for b in blocks if len(b)):
+                    own = np.frombuffer(own.as_buffer(), np.int64)
+                    asked = np.frombuffer(asked.as_buffer(), np.int64).reshape(len(own), -1)[:, : len(postings)].astype(float)
+                    width = asked.shape[1]
+                    found = [search_shard(postings[:width], top[:width], low[:width], ids, q, i, k) for q, i in zip(asked, own)]
+                    sizes = [len(f[0]) for f in found]
+                    yield pa.record_batch(
+                        [pa.array(np.repeat(own, sizes)), pa.array(ids[np.concatenate([f[0] for f in found])]), pa.array(np.concatenate([f[1] for f in found]).astype(np.int64))],
+                        names=["query_id", "id", "score"],
+                    )
+
+    found = shards.mapInArrow(search, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -144,6 +144,14 @@ def test_search_counts_repeated_rows_once(spark):
     assert sorted((r.rank, r.id) for r in got) == [(1, 9), (2, 8), (3, 7), (4, 6), (5, 5)]
 
 
+def test_search_copies_neither_shards_nor_queries(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(100)], "id long, v array<double>")
+    found = search.top_k(table, table.filter("id % 50 = 0"), "id", "v", 5)
+    plan = found._jdf.queryExecution().toString()
+    assert "Join" not in plan and "Broadcast" not in plan and "Generate" not in plan
+    assert found.count() == 10
+
+
 def test_main_text_keeps_headings_and_paragraphs_beside_the_container():
     body = "".join(f"<p>{prose(i, 40)}, and so on, as told.</p>" for i in range(4))
     lead, last = prose(8, 30), "That was all."
