@@ -1,9 +1,8 @@
-"""Byte-level BPE over a table: each distinct word is encoded once, its ids are joined back by position.
+"""Byte-level BPE over a table: frequent words are encoded once for all texts, the others where they stand.
 
-Every text is split at spaces where the tokenizer splits too. The distinct words form a table that is encoded once. Joining
-ids back takes two ways that together cover every word: frequent words, a table of bounded size, reach the tasks
-by broadcast; the others join on the word, and none of those is frequent enough to skew the join. Texts travel
-as compressed word numbers. Ids turn back into text through a table from id to piece.
+Every text is split at spaces where the tokenizer splits too. The distinct words are counted over all texts. The frequent
+ones, a table of bounded size, are encoded once and reach the tasks by broadcast. A task encodes the other words of its
+texts itself, so no text or word travels a second time. Ids turn back into text through a table from id to piece.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -137,7 +135,7 @@ def id_lists(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 
 def word_table(docs: DataFrame, definition: str, column: str = "text") -> DataFrame:
-    """(word, n, ids): every distinct word of the texts, its count and its ids, encoded once."""
+    """(word, n): every distinct word of the texts and its count."""
 
     def count(batches):
         encoder, held = Encoder(definition), []
@@ -151,13 +149,8 @@ def word_table(docs: DataFrame, definition: str, column: str = "text") -> DataFr
         if held:
             yield from merged()
 
-    def encode(batches):
-        encoder = Encoder(definition)
-        for batch in batches:
-            yield pa.record_batch([batch["word"], batch["n"], encoder.encode(batch["word"])], names=["word", "n", "ids"])
-
     words = docs.select(text_of(column).alias("text")).mapInArrow(count, "word string, n long")
-    return cut_lineage(words.groupBy("word").agg(F.sum("n").alias("n")).mapInArrow(encode, "word string, n long, ids binary"))
+    return cut_lineage(words.groupBy("word").agg(F.sum("n").alias("n")))
 
 
 def encode(docs: DataFrame, key: str, path: str, column: str = "text", most: int = 1 << 18) -> DataFrame:
@@ -168,53 +161,31 @@ def encode(docs: DataFrame, key: str, path: str, column: str = "text", most: int
     """
     definition = read_definition(path)
     small_batches(docs.sparkSession)
-    table = word_table(docs, definition, column)
-    common = frequent(table, most)
-    known = docs.sparkSession.sparkContext.broadcast(common.select("word", "ids").toArrow().combine_chunks())
-    texts = docs.select(F.col(key).alias("key"), F.xxhash64(text_of(column)).alias("check"), text_of(column).alias("text"))
-
-    def number(batches: Iterator[pa.RecordBatch], rare: bool):
-        """Texts as numbers of frequent words, 0 where a rare word stands; or the rare words with their positions."""
-        encoder, shared = Encoder(definition), known.value["word"].combine_chunks()
-        pack = zstandard.ZstdCompressor(1)
+
+    def encode_words(batches):
+        encoder = Encoder(definition)
+        for batch in batches:
+            yield pa.record_batch([batch["word"], encoder.encode(batch["word"])], names=["word", "ids"])
+
+    common = frequent(word_table(docs, definition, column), most).select("word").mapInArrow(encode_words, "word string, ids binary")
+    known = docs.sparkSession.sparkContext.broadcast(common.toArrow().combine_chunks())
+
+    def run(batches):
+        encoder = Encoder(definition)
+        shared, ids = (known.value[c].combine_chunks() for c in ("word", "ids"))
         for batch in slices(batches, "text", 1 << 20):
             words = encoder.split(batch["text"])
-            found = pc.fill_null(pc.index_in(words.vocabulary, shared), -1).to_numpy(zero_copy_only=False) + 1
-            numbers = found[words.codes].astype("<u4")
-            if rare:
-                at = np.flatnonzero(numbers == 0)
-                row = np.searchsorted(words.bounds, at, "right") - 1
-                taken = batch.select(["key", "check"]).take(pa.array(row))
-                places = pa.array((at - words.bounds[row]).astype(np.int32))
-                yield pa.record_batch([*taken.columns, places, words.vocabulary.take(pa.array(words.codes[at]))], names=["key", "check", "at", "word"])
-            else:
-                planes = [numbers[a:b].view(np.uint8).reshape(-1, 4).T.tobytes() for a, b in zip(words.bounds[:-1], words.bounds[1:])]
-                yield pa.record_batch([batch["key"], batch["check"], pa.array([pack.compress(x) for x in planes], pa.binary())], names=["key", "check", "body"])
-
+            place = pc.fill_null(pc.index_in(words.vocabulary, shared), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+            rare = np.flatnonzero(place < 0)
+            place[rare] = len(shared) + np.arange(len(rare))
+            own = encoder.encode(words.vocabulary.take(pa.array(rare)))
+            table = IdTable(pa.concat_arrays([ids, own]).take(pa.array(place)))
+            ends = np.concatenate([[0], np.cumsum(table.sizes[words.codes])])[words.bounds]
+            yield pa.record_batch([batch["key"], id_lists(table.of(words.codes), ends)], names=["key", "ids"])
+
+    texts = docs.select(F.col(key).alias("key"), text_of(column).alias("text"))
     kind = texts.schema["key"].dataType.simpleString()
-    bodies = texts.mapInArrow(lambda b: number(b, False), f"key {kind}, check long, body binary")
-    places = texts.mapInArrow(lambda b: number(b, True), f"key {kind}, check long, at int, word string")
-    rare = table.join(common.select("word"), "word", "left_anti").select("word", "ids")
-    filled = places.join(rare, "word").groupBy("key", "check").agg(F.collect_list(F.struct("at", "ids")).alias("rare"))
-
-    def assemble(batches):
-        shared = IdTable(pa.concat_arrays([pa.array([b""]), known.value["ids"].combine_chunks()]))
-        unpack = zstandard.ZstdDecompressor()
-        for batch in slices(batches, "body", 1 << 20):
-            planes = [np.frombuffer(unpack.decompress(x.as_py()), np.uint8).reshape(4, -1) for x in batch["body"]]
-            numbers = np.ascontiguousarray(np.concatenate(planes, axis=1).T).view("<u4").ravel()
-            bounds = np.concatenate([[0], np.cumsum([x.shape[1] for x in planes])])
-            sizes, starts = shared.sizes[numbers], shared.starts[numbers]
-            own = IdTable(batch["rare"].flatten().field("ids"))
-            at = batch["rare"].flatten().field("at").to_numpy() + bounds[pc.list_parent_indices(batch["rare"]).to_numpy()]
-            sizes[at], starts[at] = own.sizes, own.starts + len(shared.flat)
-            ids = gather(np.concatenate([shared.flat, own.flat]), starts, sizes)
-            ends = np.concatenate([[0], np.cumsum(sizes)])[bounds]
-            yield pa.record_batch([batch["key"], id_lists(ids, ends)], names=["key", "ids"])
-
-    same = bodies["key"].eqNullSafe(filled["key"]) & (bodies["check"] == filled["check"])
-    joined = bodies.join(filled, same, "left").select(bodies["key"], bodies["body"], filled["rare"])
-    return joined.mapInArrow(assemble, f"key {kind}, ids binary").withColumnRenamed("key", key)
+    return texts.mapInArrow(run, f"key {kind}, ids binary").withColumnRenamed("key", key)
 
 
 def piece_bytes(definition: str) -> list[bytes]:

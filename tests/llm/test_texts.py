@@ -64,6 +64,12 @@ def test_coding_equals_the_tokenizers_library(spark):
     assert [r.start for r in files] == [0, *itertools.accumulate(len(want[i]) + 1 for i in range(len(texts) - 1))]
 
 
+def test_coding_moves_no_text_between_tasks(spark):
+    docs = spark.createDataFrame([(i, prose(i)) for i in range(20)], TEXTS)
+    plan = tokenization.encode(docs, "id", tokenizer(), most=4)._jdf.queryExecution().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 @pytest.mark.parametrize("n", [0, 1, 7, 1000])
 @pytest.mark.parametrize("bits", [False, True])
 def test_planes_give_the_ids_back(n, bits):
