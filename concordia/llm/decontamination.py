@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concordia.llm.common import slices, small_batches, split_words, text_of
+from concordia.llm.common import Words, slices, small_batches, split_words, text_of
 from concordia.session import cut_lineage
 
 PASSAGE, STEP = 64, 32
@@ -91,7 +91,7 @@ def latent_space(hits: DataFrame, idf: np.ndarray, size: int, items: np.ndarray)
                 total += np.frombuffer(x.as_buffer(), np.float32)
             return pa.table({"block": group["block"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
 
-        parts = hits.select("term", "position").mapInArrow(run, "block long, sums binary")
+        parts = hits.mapInArrow(run, "block long, sums binary")
         out = np.zeros((-(-len(basis) // 64), width))
         for row in parts.groupBy("block").applyInArrow(add, "block long, sums binary").collect():  # terms x size numbers
             out[row["block"]] = np.frombuffer(row["sums"])
@@ -151,19 +151,21 @@ def _find(docs: DataFrame, items: pa.Table, key: str, column: str, size: int) ->
     rare = np.flatnonzero(telling)
     terms, idf = vocabulary.take(pa.array(rare)), np.log((total + 1) / (spread[rare] + 1)) + 1
 
+    def places_of(words: Words) -> tuple[pa.ListArray, pa.ListArray]:
+        """For each text, its terms and their positions."""
+        place = pc.fill_null(pc.index_in(words.vocabulary, terms), -1).to_numpy(zero_copy_only=False)[words.codes]
+        at = np.flatnonzero(place >= 0)
+        cuts = np.searchsorted(at, words.bounds).astype(np.int32)
+        position = (at - np.repeat(words.bounds[:-1], np.diff(cuts))).astype(np.int32)
+        return tuple(pa.ListArray.from_arrays(pa.array(cuts), pa.array(x)) for x in (place[at].astype(np.int32), position))
+
     def locate(batches):
         for batch in slices(batches, "text", 1 << 20):
-            words = split_words(batch["text"])
-            place = pc.fill_null(pc.index_in(words.vocabulary, terms), -1).to_numpy(zero_copy_only=False)[words.codes]
-            at = np.flatnonzero(place >= 0)
-            cuts = np.searchsorted(at, words.bounds).astype(np.int32)
-            position = (at - np.repeat(words.bounds[:-1], np.diff(cuts))).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(pa.array(cuts), pa.array(x)) for x in (place[at].astype(np.int32), position)]
-            rows = pa.record_batch([batch["id"], *lists], names=["id", "term", "position"])
-            yield rows.filter(pa.array(np.diff(cuts) > 0))
+            rows = pa.record_batch([*places_of(split_words(batch["text"]))], names=["term", "position"])
+            yield rows.filter(pc.greater(pc.list_value_length(rows["term"]), 0))
 
     kind = texts.schema["id"].dataType.simpleString()
-    hits = cut_lineage(texts.mapInArrow(locate, f"id {kind}, term array<int>, position array<int>"))
+    hits = cut_lineage(texts.mapInArrow(locate, "term array<int>, position array<int>"))
     # Items, cut like texts where they are longer than a passage.
     pieces, rows, number = [], [], {int(t): i for i, t in enumerate(rare)}
     for i, item in enumerate(items["item"].to_pylist()):
@@ -183,41 +185,43 @@ def _find(docs: DataFrame, items: pa.Table, key: str, column: str, size: int) ->
     space = latent_space(hits, idf, size, rows * np.sqrt(total / 20)) if pieces else np.zeros((len(rare), 1))
     shared = spark.sparkContext.broadcast(((space * idf[:, None]).astype(np.float32), (rows @ space).astype(np.float32), pieces))
 
-    def search(batches):
+    def near(words: Words) -> dict[int, list[tuple[int, int, float]]]:
+        """For each text with passages near an item's piece: piece, first word and cosine of each."""
         weights, queries, _ = shared.value
-        lengths = (queries**2).sum(1)
-        for batch in batches:
-            for start in range(0, len(batch), 64):
-                rows = batch.slice(start, 64)
-                part = Hits(rows)
-                passages = part.passages(weights)
-                near = passages @ queries.T
-                norm = np.sqrt((passages**2).sum(1))[:, None] * np.sqrt(lengths)
-                at, piece = np.nonzero((near >= 0.4 * norm) & (near >= 0.3 * lengths) & (near > 0))
-                text = np.searchsorted(part.spans, at, "right") - 1
-                yield pa.record_batch(
-                    [rows["id"].take(pa.array(text)), pa.array(piece.astype(np.int32)), pa.array(((at - part.spans[text]) * STEP).astype(np.int32)), pa.array((near[at, piece] / norm[at, piece]).astype(float))],
-                    names=["id", "piece", "start", "cosine"],
-                )
+        lengths, found = (queries**2).sum(1), {}
+        rows = pa.record_batch([*places_of(words)], names=["term", "position"])
+        held = np.flatnonzero(pc.list_value_length(rows["term"]).to_numpy())
+        for start in range(0, len(held), 64):
+            own = held[start : start + 64]
+            part = Hits(rows.take(pa.array(own)))
+            passages = part.passages(weights)
+            product = passages @ queries.T
+            norm = np.sqrt((passages**2).sum(1))[:, None] * np.sqrt(lengths)
+            at, piece = np.nonzero((product >= 0.4 * norm) & (product >= 0.3 * lengths) & (product > 0))
+            text = np.searchsorted(part.spans, at, "right") - 1
+            for row, p, first, cosine in zip(own[text].tolist(), piece.tolist(), ((at - part.spans[text]) * STEP).tolist(), (product[at, piece] / norm[at, piece]).tolist()):
+                found.setdefault(row, []).append((p, first, cosine))
+        return found
 
     def check(batches):
         pieces = shared.value[2]
         for batch in slices(batches, "text", 1 << 20):
             words = split_words(batch["text"])
             out = []
-            for row, (id_, places) in enumerate(zip(batch["id"].to_pylist(), batch["places"].to_pylist())):
+            for row, places in near(words).items():
                 codes, best = words.codes[words.bounds[row] : words.bounds[row + 1]], {}
-                for place in places:
-                    item, text, reply = pieces[place["piece"]]
-                    around = codes[max(0, place["start"] - len(text)) : place["start"] + PASSAGE + len(text)]
+                for piece, start, cosine in places:
+                    item, text, reply = pieces[piece]
+                    around = codes[max(0, start - len(text)) : start + PASSAGE + len(text)]
                     around = [words.vocabulary[int(c)].as_py() for c in around]
                     overlap, answered = common_length(text, around) / len(text), common_length(reply, around) / len(reply)
                     if overlap >= 0.8 or overlap >= 0.5 and answered >= 0.5:
-                        best[item] = max(best.get(item, (0.0, 0.0, 0.0)), (overlap, answered, place["cosine"]))
-                out += [(id_, item, c, o, a) for item, (o, a, c) in best.items()]
+                        best[item] = max(best.get(item, (0.0, 0.0, 0.0)), (overlap, answered, cosine))
+                out += [(batch["id"][row].as_py(), item, c, o, a) for item, (o, a, c) in best.items()]
             yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*out) if out else [[]] * 5, [batch["id"].type, items["item"].type, *[pa.float64()] * 3])], names=["id", "item", "cosine", "overlap", "answer_overlap"])
 
-    near = hits.mapInArrow(search, f"id {kind}, piece int, start int, cosine double") if pieces else spark.createDataFrame([], f"id {kind}, piece int, start int, cosine double")
-    places = cut_lineage(near.groupBy("id").agg(F.collect_list(F.struct("piece", "start", "cosine")).alias("places")))
     item_kind = {"int64": "long", "int32": "int"}.get(str(items["item"].type), "string")
-    return texts.join(places, "id").mapInArrow(check, f"id {kind}, item {item_kind}, cosine double, overlap double, answer_overlap double")
+    schema = f"id {kind}, item {item_kind}, cosine double, overlap double, answer_overlap double"
+    if not pieces:
+        return spark.createDataFrame([], schema)
+    return texts.filter("id is not null").mapInArrow(check, schema)

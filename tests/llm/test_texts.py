@@ -185,6 +185,14 @@ def test_leaks_are_found_also_when_reworded(spark):
     assert {(90, 0), (91, 1)} == {(r.id, r.item) for r in got.collect()}
 
 
+def test_leaks_are_checked_where_the_texts_are(spark):
+    docs = spark.createDataFrame([(i, prose(i)) for i in range(20)], TEXTS)
+    found = decontamination.find_leaks(docs, docs.filter("id = 3").withColumnRenamed("id", "item"), "id", "item")
+    plan = found._jdf.queryExecution().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    assert [(r.id, r.item) for r in found.collect()] == [(3, 3)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rude = ["grumblor", "snarkvel", "blightom"]
     docs = [(i, prose(i) + (f" {rude[i % 3]} {rude[i % 2]}" if i % 4 == 0 else "")) for i in range(160)] + [(160, ""), (161, None)]
