@@ -199,15 +199,31 @@ def _least_reached(edges: DataFrame) -> DataFrame:
             return found.select("node", "least")
 
 
+def _without_ends(edges: DataFrame) -> DataFrame:
+    """The edges (src, dst) without those that start where none ends or end where none starts, as no circle holds them.
+
+    This is repeated as long as it takes away a fifth of the edges. The rest of a long chain is left to the caller.
+    """
+    size = edges.count()
+    while size:
+        sources, targets = edges.select(F.col("src").alias("dst")).distinct(), edges.select(F.col("dst").alias("src")).distinct()
+        edges = cut_lineage(edges.join(targets, "src", "left_semi").join(sources, "dst", "left_semi").select("src", "dst"))
+        before, size = size, edges.count()
+        if size > 0.8 * before:
+            break
+    return edges
+
+
 def circles(edges: DataFrame) -> DataFrame:
     """(node, circle) for the nodes of directed edges (src, dst) that lie on a circle; nodes that reach each other share one.
 
+    Edges that lead into or out of a dead end are dropped first, which mostly leaves few for the many rounds after that.
     Nodes that reach the same smallest node form a class. Those that this node reaches within the class are its circle. The
     other nodes go on, with the edges that stay within one class in both directions, as no circle holds any other edge.
     """
     # A hash in front puts the nodes in random order.
     key = lambda c: F.concat(F.lpad(F.hex(F.xxhash64(c)), 16, "0"), F.col(c)).alias(c)
-    edges, found = cut_lineage(edges.filter("src != dst").select(key("src"), key("dst")).distinct()), None
+    edges, found = _without_ends(cut_lineage(edges.filter("src != dst").select(key("src"), key("dst")).distinct())), None
     while not edges.isEmpty():
         down = _least_reached(edges)
         ends = lambda of, end: of.withColumnsRenamed({"node": end, **{c: f"{end}_{c}" for c in of.columns if c != "node"}})
@@ -218,7 +234,7 @@ def circles(edges: DataFrame) -> DataFrame:
         solved = placed.filter("top = least").select("node", F.col("least").alias("circle"))
         found = solved if found is None else found.unionByName(solved)
         rest = placed.filter("top != least").select("node", "top")
-        edges = cut_lineage(inner.join(ends(rest, "src"), "src").join(ends(rest, "dst"), "dst").filter("src_top = dst_top").select("src", "dst"))
+        edges = _without_ends(cut_lineage(inner.join(ends(rest, "src"), "src").join(ends(rest, "dst"), "dst").filter("src_top = dst_top").select("src", "dst")))
     if found is None:
         return edges.select(F.col("src").alias("node"), F.col("dst").alias("circle"))
     sizes = cut_lineage(found.groupBy("circle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("circle"))

@@ -104,3 +104,12 @@ def test_labels_other_than_parent_are_not_followed(spark):
     companies, relations = _tables(spark, edges, {("b", "c"): "subsidiary"})
     got = {r.domain: r.ultimate_parent for r in graph.ultimate_parents(companies, relations).collect()}
     assert got == {"a": "b", "b": "b"}
+
+
+def test_dead_ends_are_dropped_before_the_search_for_circles(spark, monkeypatch):
+    searched, search = [], graph._least_reached
+    monkeypatch.setattr(graph, "_least_reached", lambda edges: searched.append(edges.count()) or search(edges))
+    rows_in = [("a", "b"), ("b", "a"), *((f"in{i}", "a") for i in range(30)), *(("b", f"out{i}") for i in range(30)), ("far", "in1")]
+    found = graph.circles(spark.createDataFrame(rows_in, "src string, dst string")).collect()
+    assert sorted(r.node for r in found) == ["a", "b"] and len({r.circle for r in found}) == 1
+    assert searched and max(searched) == 2
