@@ -1,5 +1,7 @@
 """Contact matching: salting changes nothing, companies with several keys count the union."""
 
+from pyspark.sql import functions as F
+
 from concordia.operators import contacts
 from concordia.operators.skew import salted_join
 from tests.conftest import rows
@@ -48,3 +50,19 @@ def test_corrections_do_not_depend_on_the_number_of_salts(spark, golden):
     masters = election.elect_masters(golden.companies, golden.hv_contacts, golden.mv_positions).cache()
     once, spread = (propagation.attribute_corrections(masters, golden.companies, propagation.EMPLOYEE_COUNT, Policy(pairs_per_task=n)) for n in (10**7, 1))
     assert rows(once) == rows(spread) != []
+
+
+def test_contacts_are_read_once_whatever_keys_companies_have(spark):
+    # Made-up contacts and companies: one company at two places, one at a single place.
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def manager(contact):
+        seen.add(1)
+        return contact % 2 == 0
+
+    places = spark.range(40).select(F.lit("h.example").alias("primary_domain"), F.when(F.col("id") < 30, "DE").otherwise("GB").alias("company_country"), F.col("id").alias("contactid"))
+    scope = spark.createDataFrame([(1, "h.example", "DE"), (1, "h.example", "GB"), (2, "h.example", "GB")], "company_id bigint, primary_domain string, company_country string")
+    got = rows(contacts.count_contacts_by_group(scope, places.withColumn("is_mgr", manager.asNondeterministic()("contactid")), ["company_id"]), "company_id", "n", "n_mgr")
+    assert got == [(1, 40, 20), (2, 10, 5)]
+    assert seen.value == 40
