@@ -66,3 +66,11 @@ def test_contacts_are_read_once_whatever_keys_companies_have(spark):
     got = rows(contacts.count_contacts_by_group(scope, places.withColumn("is_mgr", manager.asNondeterministic()("contactid")), ["company_id"]), "company_id", "n", "n_mgr")
     assert got == [(1, 40, 20), (2, 10, 5)]
     assert seen.value == 40
+
+
+def test_siblings_meet_their_masters_without_a_shuffle_before(spark, golden):
+    from concordia.config import DEFAULT_POLICY
+    from concordia.operators import propagation
+
+    siblings = propagation._sibling_side(golden.companies, propagation.LOGO, DEFAULT_POLICY, None)
+    assert "Exchange" not in siblings._jdf.queryExecution().executedPlan().toString()
