@@ -6,11 +6,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from concordia.llm import decontamination, extraction, mixing, near_duplicates, search, sharding, token_files, tokenization, toxicity, warc
+from concordia.llm.common import slices
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re", "so", "ti") for b in ("ba", "do", "fe", "gi", "ha", "ju")]
 TEXTS = "id long, text string"
@@ -208,3 +210,19 @@ def test_scores_prefer_familiar_texts(spark):
     rate = {r.id: r.score / r.n_tokens for r in scored}
     assert len(rate) == 82 and min(rate[i] for i in range(70, 80)) > rate[80]
     assert all(r.score < 0 for r in scored) and {r.n_tokens for r in scored if r.id == 81} == {1}
+
+
+def test_mixing_weights_are_learned_from_every_text(spark):
+    # Made-up texts, more than 2,000 of them, in one partition.
+    texts = [f"w{i % 7} w{i % 11} w{i % 5}" for i in range(2500)]
+    words = pa.array([f"w{i}" for i in range(11)])
+    code = mixing.Code.build(words, np.full(11, 100.0), len(texts), 0, 10)
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    tables = mixing.count_contexts(docs, code)
+    shared = spark.sparkContext.broadcast(code), spark.sparkContext.broadcast(tables)
+    weights, n = mixing.START, 0
+    for batch in slices(docs.toArrow().to_batches(), "text", 1 << 16):
+        weights = mixing.mix(mixing.Decisions(batch["text"], code), tables, weights, len(batch), learned=True)[1].mean(0)
+        n += len(batch)
+    assert n == 2500
+    assert np.allclose(mixing.fit_weights(docs, *shared), weights, atol=1e-4)
