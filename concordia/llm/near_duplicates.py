@@ -6,7 +6,8 @@ band meet in a bucket. A bucket is sorted by further registers, which brings the
 member is paired with the next few first. Pairs are estimated by maximum likelihood, and those that may reach the
 limit are confirmed on their full sets: first one for each class, then the others that could still join two components.
 Buckets with more members than that covers and several components are then compared with their most central
-members, such as the original of many edited copies, and at last all their members that are still apart, in blocks.
+members, such as the original of many edited copies, and at last all their members that are still apart. These are
+compared in blocks, whose tasks count common shingles themselves and report only the links that join components.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from concordia.session import cut_lineage
 
 REGISTERS, BAND = 128, 4
 REACH, BLOCK = 3, 256  # neighbours that a bucket's member is paired with first; members of a block
+BLOCK_SHINGLES = 1 << 18  # of a block's members together, unless a single text has more
 BASE = 1.001  # of the exponential scale; 2^16 steps reach from one shingle to more than any text holds
 FACTORS = np.random.default_rng(7).integers(1, 1 << 31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -158,22 +160,62 @@ def crowded(classes: DataFrame) -> DataFrame:
     return cut_lineage(large.join(large.groupBy("id").agg(F.sum("size").alias("central")), "id").select("band", "key", "id", "central"))
 
 
-def across(members: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+def common_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """For each set on the left and each on the right, the number of shingles in both."""
+    total = np.zeros((len(left), len(right)), np.int64)
+    both = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    for start in range(0, len(both), 1 << 12):
+        part = both[start : start + (1 << 12)]
+        sides = []
+        for sets in (left, right):
+            held = np.zeros((len(sets), len(part)), np.float32)
+            for row, own in zip(held, sets):
+                at = np.searchsorted(own, part)
+                row[at < len(own)] = own[at[at < len(own)]] == part[at < len(own)]
+            sides.append(held)
+        total += (sides[0] @ sides[1].T).astype(np.int64)
+    return total
+
+
+def joining(a: np.ndarray, b: np.ndarray) -> list[int]:
+    """The places of those links between a and b that join what the links before them left apart."""
+    up: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (over := up.get(x, x)) != x:
+            up[x] = x = up.get(over, over)
+        return x
+
+    kept = []
+    for i, (x, y) in enumerate(zip(a.tolist(), b.tolist())):
+        if (x := top(x)) != (y := top(y)):
+            up[x] = y
+            kept.append(i)
+    return kept
+
+
+def across(members: DataFrame, classes: DataFrame, least: float, sets: DataFrame | None = None, percent: int = 80) -> DataFrame:
     """(a, b, estimate) with a > b: all pairs of a bucket's members (band, key, id, component) that are in different
     components and may have the similarity `least`.
 
+    With `sets` (id, shingles) the pairs are confirmed at `percent`, and of each two blocks only as many links are
+    returned as join their components.
+
     Members outside the bucket's largest component are dealt into blocks that meet each other and the blocks of that
     component, whose own members need no comparison.
     """
     bucket = ["band", "key"]
-    counted = members.groupBy(*bucket, "component").agg(F.count(F.lit(1)).alias("size"))
-    sizes = counted.groupBy(*bucket).agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.max("size").alias("inner"), F.sum("size").alias("size"))
-    blocks_of = lambda n: F.ceil(n / BLOCK).cast("int")
-    sizes = cut_lineage(sizes.select(*bucket, "main", blocks_of(F.col("inner")).alias("inner"), blocks_of(F.col("size") - F.col("inner")).alias("outer")))
+    known = classes.select("id", "n", "registers", F.lit(None).cast("binary").alias("shingles")) if sets is None else classes.select("id", "n", "registers").join(sets, "id")
+    counted = members.join(classes.select("id", "n"), "id").groupBy(*bucket, "component").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("n"))
+    largest = F.max(F.struct("size", "component", "n"))
+    sizes = counted.groupBy(*bucket).agg(largest.alias("main"), F.sum("size").alias("size"), F.sum("n").alias("n"))
+    blocks_of = lambda size, n: F.least(F.greatest(F.ceil(size / BLOCK), F.ceil(n / BLOCK_SHINGLES)), size).cast("int")
+    inner, outer = blocks_of(F.col("main.size"), F.col("main.n")), blocks_of(F.col("size") - F.col("main.size"), F.col("n") - F.col("main.n"))
+    sizes = cut_lineage(sizes.select(*bucket, F.col("main.component").alias("main"), inner.alias("inner"), outer.alias("outer")))
     outside = F.col("component") != F.col("main")
     dealt = members.join(sizes, bucket).select(*bucket, "id", "component", outside.alias("outside"), F.pmod(F.xxhash64("id"), F.when(outside, F.col("outer")).otherwise(F.col("inner"))).cast("int").alias("block"))
-    row = F.struct("id", "n", "component", "registers")
-    blocks = cut_lineage(dealt.join(classes.select("id", "n", "registers"), "id").groupBy(*bucket, "outside", "block").agg(F.collect_list(row).alias("rows")))
+    row = F.struct("id", "n", "component", "registers", "shingles")
+    blocks = cut_lineage(dealt.join(known, "id").groupBy(*bucket, "outside", "block").agg(F.collect_list(row).alias("rows")))
     met = sizes.select(*bucket, "inner", "outer", F.explode(F.sequence(F.lit(0), F.col("outer") - 1)).alias("first"))
     place = lambda side: lambda i: F.struct(F.lit(side).alias("outside"), i.alias("block"))
     others = F.concat(F.transform(F.sequence("first", F.col("outer") - 1), place(True)), F.transform(F.sequence(F.lit(0), F.col("inner") - 1), place(False)))
@@ -181,6 +223,8 @@ def across(members: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     left = blocks.filter("outside").select(*bucket, F.col("block").alias("first"), F.col("rows").alias("left"))
     pairs = met.join(left, [*bucket, "first"]).join(blocks, [*bucket, "outside", "block"])
 
+    confirmed = sets is not None
+
     def compare(batches):
         for batch in batches:
             for left, right, same in zip(batch["left"], batch["rows"], batch["same"].to_pylist()):
@@ -190,12 +234,21 @@ def across(members: DataFrame, classes: DataFrame, least: float) -> DataFrame:
                 )
                 apart = (c[:, None] != d) & (np.minimum(n[:, None], m) >= least * np.maximum(n[:, None], m))
                 i, j = np.nonzero(apart & (x[:, None] > y) if same else apart)
+                told = np.empty(len(i))
                 for start in range(0, len(i), 1 << 14):
-                    p, q = i[start : start + (1 << 14)], j[start : start + (1 << 14)]
-                    told = similarity(r[p], s[q], n[p].astype(float), m[q].astype(float))
-                    ok = told >= lowest_estimate(least)
-                    a, b = x[p[ok]], y[q[ok]]
-                    yield pa.record_batch([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(told[ok])], names=["a", "b", "estimate"])
+                    part = slice(start, start + (1 << 14))
+                    told[part] = similarity(r[i[part]], s[j[part]], n[i[part]].astype(float), m[j[part]].astype(float))
+                ok = told >= lowest_estimate(least)
+                i, j, told = i[ok], j[ok], told[ok]
+                if confirmed and len(i):
+                    (rows, p), (columns, q) = np.unique(i, return_inverse=True), np.unique(j, return_inverse=True)
+                    of = lambda side, which: [np.frombuffer(side.values.field("shingles")[int(k)].as_buffer(), "<u8") for k in which]
+                    shared = common_shingles(of(left, rows), of(right, columns))[p, q]
+                    ok = np.flatnonzero(100 * shared >= percent * (n[i] + m[j] - shared))
+                    ok = ok[joining(c[i[ok]], d[j[ok]])]
+                    i, j, told = i[ok], j[ok], told[ok]
+                a, b = x[i], y[j]
+                yield pa.record_batch([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(told)], names=["a", "b", "estimate"])
 
     same = F.col("outside") & (F.col("first") == F.col("block"))
     return pairs.select("left", "rows", same.alias("same")).mapInArrow(compare, "a long, b long, estimate double").groupBy("a", "b").agg(F.max("estimate").alias("estimate"))
@@ -215,6 +268,17 @@ def confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").mapInArrow(check, "a long, b long")
 
 
+def full_sets(texts: DataFrame, width: int) -> DataFrame:
+    """(id, shingles) of texts (id, text): the sorted 64-bit hashes of each text's shingles."""
+
+    def run(batches):
+        for batch in slices(batches, "text", 1 << 20):
+            sets = [s.astype("<u8").tobytes() for s in shingle_sets(batch["text"], width)]
+            yield pa.record_batch([batch["id"], pa.array(sets, pa.binary())], names=["id", "shingles"])
+
+    return texts.select("id", "text").mapInArrow(run, "id long, shingles binary")
+
+
 def roots(parents: DataFrame) -> DataFrame:
     """(id, root) for a forest (a, b) in which each a names one smaller b: every round doubles the distance followed."""
     tree = cut_lineage(parents.select(F.col("a").alias("id"), F.col("b").alias("root")))
@@ -225,6 +289,16 @@ def roots(parents: DataFrame) -> DataFrame:
             return tree.select("id", "root")
 
 
+def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """groups (id, component) after joining the components that links (a, b) connect."""
+    end = lambda e: groups.select(F.col("id").alias(e), F.col("component").alias(f"of_{e}"))
+    links = cut_lineage(links.join(end("a"), "a").join(end("b"), "b").select(F.col("of_a").alias("src"), F.col("of_b").alias("dst")).distinct())
+    if links.isEmpty():
+        return groups
+    merged = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    return cut_lineage(groups.join(merged, "component", "left").select("id", F.coalesce("joined", "component").alias("component")))
+
+
 def unite(groups: DataFrame, pairs: DataFrame, texts_of: Callable[[DataFrame], DataFrame], width: int, percent: int) -> DataFrame:
     """groups (id, component) after joining those that a pair (a, b, estimate) links, the likeliest pair of each text first."""
     pairs = cut_lineage(pairs)
@@ -232,12 +306,8 @@ def unite(groups: DataFrame, pairs: DataFrame, texts_of: Callable[[DataFrame], D
     for chosen in (best, pairs.join(best, ["a", "b"], "left_anti")):
         end = lambda e, of=groups: of.select(F.col("id").alias(e), F.col("component").alias(f"of_{e}"))
         apart = cut_lineage(chosen.join(end("a"), "a").join(end("b"), "b").filter("of_a != of_b").select("a", "b"))
-        if apart.isEmpty():
-            continue
-        links = cut_lineage(confirm(apart, texts_of(apart), width, percent).join(end("a"), "a").join(end("b"), "b").select(F.col("of_a").alias("src"), F.col("of_b").alias("dst")).distinct())
-        if not links.isEmpty():
-            merged = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("joined"))
-            groups = cut_lineage(groups.join(merged, "component", "left").select("id", F.coalesce("joined", "component").alias("component")))
+        if not apart.isEmpty():
+            groups = joined(groups, confirm(apart, texts_of(apart), width, percent))
     return groups
 
 
@@ -257,7 +327,8 @@ def complete(groups: DataFrame, classes: DataFrame, texts_of: Callable[[DataFram
         if not size:
             return groups
         if before is not None and size > before / 2:
-            return unite(groups, across(left, classes, percent / 100), texts_of, width, percent)
+            sets = cut_lineage(full_sets(texts_of(left.select(F.col("id").alias("a"), F.col("id").alias("b"))), width))
+            return joined(groups, across(left, classes, percent / 100, sets, percent))
         centres = cut_lineage(fresh.join(several, ["band", "key"], "left_semi").groupBy("band", "key").agg(F.max_by(F.struct("id", "component"), F.struct("central", "id")).alias("centre")))
         met = left.join(centres, ["band", "key"]).filter(F.col("component") != F.col("centre.component"))
         pairs = met.select(F.greatest("id", "centre.id").alias("a"), F.least("id", "centre.id").alias("b")).distinct()

@@ -131,6 +131,19 @@ def test_all_members_of_a_bucket_in_different_components_are_compared(spark, mai
     assert got == {(i + 1, i) for i in range(main, 600, 2)}
 
 
+def test_blocks_report_few_links_of_many_texts_alike(spark):
+    shared = np.random.default_rng(1).integers(0, 1 << 63, 180, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([shared, np.random.default_rng(i).integers(0, 1 << 63, 60 if i % 3 == 2 else 10, dtype=np.uint64)])) for i in range(600)]
+    rows = [(i, len(s), r.tobytes(), s.tobytes()) for i, (s, r) in enumerate(zip(sets, near_duplicates.sketch(sets)))]
+    known = spark.createDataFrame(rows, "id long, n long, registers binary, shingles binary")
+    members = spark.createDataFrame([(0, 0, i, i) for i in range(600)], "band int, key long, id long, component long")
+    links = near_duplicates.across(members, known.drop("shingles"), 0.8, known.select("id", "shingles"), 80).collect()
+    assert len(links) < 10 * 600  # of 79,800 linked pairs
+    assert all(5 * len(np.intersect1d(sets[r.a], sets[r.b])) >= 4 * len(np.union1d(sets[r.a], sets[r.b])) for r in links)
+    pairs = near_duplicates.joining(np.array([r.a for r in links]), np.array([r.b for r in links]))
+    assert len(pairs) == 399 and not any(i % 3 == 2 for r in links for i in (r.a, r.b))
+
+
 def test_search_equals_brute_force(spark):
     vectors = np.random.default_rng(1).normal(size=(300, 12)).round(2)
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(300, vectors[7].tolist()), (301, None), (302, [1.0, None]), (303, [float("nan")])]
