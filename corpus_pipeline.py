@@ -35,7 +35,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, their number, and the text decoded from them."""
-    encoded = tokenization.encode(docs, "doc_id", tokenizer_path())
+    # Saved, as a task would else hold the memory of one Python worker for each of the two steps.
+    encoded = cut_lineage(tokenization.encode(docs, "doc_id", tokenizer_path()))
     return tokenization.decode(encoded, tokenizer_path()).select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", "text")
 
 

@@ -119,6 +119,13 @@ def test_corpus_keeps_texts_alike_in_four_words_but_not_in_five(spark):
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 1}
 
 
+def test_corpus_tokens_need_one_python_worker_a_task(spark):
+    docs = spark.createDataFrame([(1, "Two words"), (2, None)], "doc_id long, text string")
+    encoded = corpus_pipeline.encode_tokens(spark, docs, "")
+    assert encoded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert {(r.doc_id, r.n_tokens > 0, r.text) for r in encoded.collect()} == {(1, True, "Two words"), (2, False, "")}
+
+
 @pytest.mark.parametrize("main", [0, 30])
 def test_all_members_of_a_bucket_in_different_components_are_compared(spark, main):
     sets = [np.random.default_rng(i // 2).integers(0, 1 << 63, 400, dtype=np.uint64) for i in range(600)]
